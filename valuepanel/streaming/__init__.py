@@ -1,0 +1,9 @@
+"""Streaming use of the panel build.
+
+The computation is batch by nature: every company's value is measured against
+a market that is the whole cleaned sample of a month, and the discount factor
+depends on the base-year index, so a new month changes every discounted
+value.  No operator here keeps streaming state; a new month of quotes is
+handled by rebuilding the panel, which reads only the filtered, projected
+columns of the feeds.
+"""
