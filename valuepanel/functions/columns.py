@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,23 @@ def normalize_date(c: str | Column) -> Column:
     )
 
 
+def date_column(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as a date, converting only when it is not one already.
+
+    Integers are read as yyyymmdd; text as yyyymmdd or yyyy-MM-dd; timestamps
+    keep their day.
+    """
+    dtype = dict(df.dtypes)[name]
+    c = F.col(name)
+    if dtype == "date":
+        return c
+    if dtype in ("int", "bigint", "smallint"):
+        return F.try_to_date(c.cast("string"), "yyyyMMdd")
+    if dtype.startswith("timestamp"):
+        return c.cast("date")
+    return normalize_date(c)
+
+
 def month_key(d: str | Column) -> Column:
     """The month of a date as the integer yyyymm."""
     d = col(d)

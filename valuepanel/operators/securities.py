@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from valuepanel import schemas
 from valuepanel.config import BuildConfig
 from valuepanel.functions.columns import (
-    guarded_max, month_key, normalize_date, not_listed, present, year_key,
+    date_column, guarded_max, month_key, not_listed, present, year_key,
 )
 
 FEED_RANK = {"na": 0, "global": 1}
@@ -39,7 +39,7 @@ def harmonize_feed(staged: DataFrame, feed: str) -> DataFrame:
     df = staged.withColumnsRenamed(renames)
     if "trt1m" not in df.columns:
         df = df.withColumn("trt1m", F.lit(None).cast("double"))
-    df = df.withColumn("feed", F.lit(feed)).withColumn("datadate", normalize_date("datadate"))
+    df = df.withColumn("feed", F.lit(feed)).withColumn("datadate", date_column(df, "datadate"))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.QUOTES.fields])
 
 

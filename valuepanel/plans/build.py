@@ -6,16 +6,18 @@ Physical shape of the build, for a quote scan of any size:
    the broadcast rate table and valued in USD - all narrow.
 2. One quote per company-month is chosen by an aggregate that combines
    map-side, together with each month's peak cap; this is the first shuffle.
-3. The company-months shuffle once more, by company.  The size screen, the
-   lagged returns (by company and issue) and the company-year roll-up all
-   reuse that partitioning, so no further shuffle of company rows follows.
+3. The company-months shuffle once more, by company, for the size screen and
+   are checkpointed there: three later stages read them, and the stored rows
+   keep the partitioning by company.  The lagged returns (by company and
+   issue) and the company-year roll-up reuse it, so no further shuffle of
+   company rows follows.
 4. The observed months and the market are aggregated to one row per month
    and broadcast back; they are bounded by the study window.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,20 +32,6 @@ from valuepanel.operators.securities import one_issue_per_month, usd_quotes
 from valuepanel.session import checkpointed
 
 
-@dataclass(frozen=True)
-class BuildTables:
-    """The lazily evaluated intermediate tables of one build."""
-
-    rated: DataFrame
-    usd: DataFrame
-    monthly: DataFrame
-    ordinals: DataFrame
-    returns: DataFrame
-    market: DataFrame
-    values: DataFrame
-    panel: DataFrame
-
-
 def screen_monthly(monthly: DataFrame, min_cap: float) -> DataFrame:
     """Keep company-months of companies whose peak cap reaches ``min_cap``.
 
@@ -59,17 +47,55 @@ def screen_monthly(monthly: DataFrame, min_cap: float) -> DataFrame:
                    .drop("_peak", "_mc_max", "_mc_complete"))
 
 
+class BuildTables:
+    """The stages of one build, each computed on first use.
+
+    ``monthly`` (one row per screened company-month) feeds three consumers:
+    the observed months, the returns and, through them, the market.  It is
+    checkpointed to the shared folder, so the quote scan, the rate join and the
+    deduplication run once, and the stored rows keep their partitioning by
+    company for the windows and roll-ups that follow.
+    """
+
+    def __init__(self, quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()) -> None:
+        self.quotes, self.fx, self.cfg = quotes, fx, cfg
+
+    @cached_property
+    def rated(self) -> DataFrame:
+        return attach_fx(self.quotes, usd_cross_rates(self.fx), self.cfg.max_broadcast_rate_rows)
+
+    @cached_property
+    def usd(self) -> DataFrame:
+        return usd_quotes(self.rated, self.cfg)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return checkpointed(screen_monthly(one_issue_per_month(self.usd, with_peak=True), self.cfg.min_cap))
+
+    @cached_property
+    def ordinals(self) -> DataFrame:
+        return month_ordinals(self.monthly)
+
+    @cached_property
+    def returns(self) -> DataFrame:
+        return company_month_returns(attach_month_ordinal(self.monthly, self.ordinals))
+
+    @cached_property
+    def market(self) -> DataFrame:
+        return market_table(self.returns, self.cfg.base_year)
+
+    @cached_property
+    def values(self) -> DataFrame:
+        return company_month_values(self.returns, self.market)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return company_year(self.values)
+
+
 def build_tables(quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()) -> BuildTables:
     """All build stages over harmonised quotes (with master attributes) and raw rates."""
-    rated = attach_fx(quotes, usd_cross_rates(fx), cfg.max_broadcast_rate_rows)
-    usd = usd_quotes(rated, cfg)
-    monthly = screen_monthly(one_issue_per_month(usd, with_peak=True), cfg.min_cap)
-    ordinals = month_ordinals(monthly)
-    returns = company_month_returns(attach_month_ordinal(monthly, ordinals))
-    market = market_table(returns, cfg.base_year)
-    values = company_month_values(returns, market)
-    panel = company_year(values)
-    return BuildTables(rated, usd, monthly, ordinals, returns, market, values, panel)
+    return BuildTables(quotes, fx, cfg)
 
 
 def run_build(quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig(),

@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from valuepanel import schemas
 from valuepanel.config import ExtractConfig
-from valuepanel.functions.columns import normalize_date
-
-
-def _date_range(c: str, start: date, end: date):
-    return normalize_date(F.col(c)).between(F.lit(start), F.lit(end))
+from valuepanel.functions.columns import date_column
 
 
 def _raw_yyyymmdd_range(c: str, start: date, end: date):
@@ -34,17 +30,13 @@ def extract_na(sec: DataFrame, cfg: ExtractConfig = ExtractConfig()) -> DataFram
     ``datadate`` may be a date or a yyyymmdd number; it comes out as a date.
     A NULL in a filter column fails the filter.
     """
-    dtype = dict(sec.dtypes)["datadate"]
-    if dtype == "date":
-        in_range = F.col("datadate").between(F.lit(cfg.start), F.lit(cfg.end))
-    elif dtype in ("int", "bigint"):
-        # Integer comparison keeps the predicate pushable to the scan; it equals
-        # the date comparison for valid yyyymmdd values.
-        in_range = _raw_yyyymmdd_range("datadate", cfg.start, cfg.end) & normalize_date("datadate").isNotNull()
-    else:
-        in_range = _date_range("datadate", cfg.start, cfg.end)
-    cols = [normalize_date("datadate").alias("datadate") if c == "datadate" else F.col(c)
-            for c in schemas.NA_EXTRACT_COLUMNS]
+    day = date_column(sec, "datadate")
+    in_range = day.between(F.lit(cfg.start), F.lit(cfg.end))
+    if dict(sec.dtypes)["datadate"] in ("int", "bigint"):
+        # The integer comparison lets the scan skip data by statistics; for
+        # valid yyyymmdd values it agrees with the date comparison.
+        in_range = _raw_yyyymmdd_range("datadate", cfg.start, cfg.end) & in_range
+    cols = [day.alias("datadate") if c == "datadate" else F.col(c) for c in schemas.NA_EXTRACT_COLUMNS]
     return (sec.where((F.col("primiss") == "P") & (F.col("tpci") == "0") & (F.col("cshom") > 0) & in_range)
                .select(*cols))
 
@@ -54,11 +46,9 @@ def extract_global(sec: DataFrame, cfg: ExtractConfig = ExtractConfig()) -> Data
 
     Shares are not filtered: NULL or zero ``cshoc`` stays, with zero weight later.
     """
-    dtype = dict(sec.dtypes)["datadate"]
-    in_range = (F.col("datadate").between(F.lit(cfg.start), F.lit(cfg.end)) if dtype == "date"
-                else _date_range("datadate", cfg.start, cfg.end))
-    cols = [normalize_date("datadate").alias("datadate") if c == "datadate" else F.col(c)
-            for c in schemas.GLOBAL_EXTRACT_COLUMNS]
+    day = date_column(sec, "datadate")
+    in_range = day.between(F.lit(cfg.start), F.lit(cfg.end))
+    cols = [day.alias("datadate") if c == "datadate" else F.col(c) for c in schemas.GLOBAL_EXTRACT_COLUMNS]
     return (sec.where((F.col("monthend") == 1) & (F.col("tpci") == "0") & (F.col("qunit") == 1) & in_range)
                .select(*cols))
 
