@@ -36,15 +36,19 @@ def company_month_returns(monthly: DataFrame) -> DataFrame:
     Rows whose ``tsr`` or ``mcbeg`` is NULL drop; a zero opening cap stays.
     The same two rows also give ``local_tsr``, the return in the quote currency.
 
-    The window is partitioned by company and issue; each partition holds at most
-    one row per month.
+    The window is partitioned by company alone and ordered by issue, then
+    month; a lagged row counts only when it belongs to the same issue.  This
+    equals a window per company and issue, and its partitioning by company
+    also serves the company-year roll-up that follows, without another
+    shuffle.  Each company holds at most one row per month.
     """
-    issue = Window.partitionBy("gvkey", "iid").orderBy("month")
+    issue = Window.partitionBy("gvkey").orderBy("iid", "month")
+    same_issue = F.lag("iid").over(issue) == F.col("iid")
     v = F.try_divide(F.col("prc") * F.col("trf"), F.col("ajex"))
     w = F.try_divide(F.col("prcc") * F.col("trf"), F.col("ajex"))
     df = monthly.withColumns({"_v": v, "_w": w})
     df = df.withColumns({
-        "_prev_no": F.lag("monthno").over(issue),
+        "_prev_no": F.when(same_issue, F.lag("monthno").over(issue)),
         "mcbeg": F.lag("mcend").over(issue),
         "_prev_v": F.lag("_v").over(issue),
         "_prev_w": F.lag("_w").over(issue),

@@ -7,11 +7,10 @@ Physical shape of the build, for a quote scan of any size:
 2. One quote per company-month is chosen by an aggregate that combines
    map-side, together with each month's peak cap; this is the first shuffle.
 3. The company-months shuffle once more, by company, for the size screen and
-   are checkpointed there: three later stages read them, and the stored rows
-   keep the partitioning by company.  The lagged returns (by company and
-   issue) and the company-year roll-up reuse it, so no further shuffle of
-   company rows follows.
-4. The observed months and the market are aggregated to one row per month
+   are persisted there, as three later stages read them.
+4. The lagged returns shuffle the company-months by company; the company-year
+   roll-up reuses that partitioning.
+5. The observed months and the market are aggregated to one row per month
    and broadcast back; they are bounded by the study window.
 """
 
@@ -19,6 +18,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +52,8 @@ class BuildTables:
 
     ``monthly`` (one row per screened company-month) feeds three consumers:
     the observed months, the returns and, through them, the market.  It is
-    checkpointed to the shared folder, so the quote scan, the rate join and the
-    deduplication run once, and the stored rows keep their partitioning by
-    company for the windows and roll-ups that follow.
+    persisted, so the quote scan, the rate join and the deduplication run once;
+    a lost block is recomputed from its lineage.  ``release`` drops it.
     """
 
     def __init__(self, quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()) -> None:
@@ -70,7 +69,8 @@ class BuildTables:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return checkpointed(screen_monthly(one_issue_per_month(self.usd, with_peak=True), self.cfg.min_cap))
+        monthly = screen_monthly(one_issue_per_month(self.usd, with_peak=True), self.cfg.min_cap)
+        return monthly.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def ordinals(self) -> DataFrame:
@@ -92,6 +92,11 @@ class BuildTables:
     def panel(self) -> DataFrame:
         return company_year(self.values)
 
+    def release(self) -> None:
+        """Drop the persisted company-months once no further result is needed."""
+        if "monthly" in self.__dict__:
+            self.monthly.unpersist()
+
 
 def build_tables(quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()) -> BuildTables:
     """All build stages over harmonised quotes (with master attributes) and raw rates."""
@@ -106,7 +111,9 @@ def run_build(quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()
     every year (raising otherwise) and only then written, ordered by company
     and year.
     """
-    panel = checkpointed(build_tables(quotes, fx, cfg).panel)
+    tables = build_tables(quotes, fx, cfg)
+    panel = checkpointed(tables.panel)
+    tables.release()
     require_zero_sum(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol)
     if out_path is not None:
         write_panel(panel, out_path, fmt)
