@@ -315,6 +315,16 @@ def leaderboard_table(spark: SparkSession, root: str, explorer: ExplorerConfig =
     return ex.report_table(leaderboard_companies(spark, root, explorer))
 
 
+def country_table(spark: SparkSession, root: str, explorer: ExplorerConfig = ExplorerConfig()) -> DataFrame:
+    """The country leaderboard as a rounded table: country, value, number of companies."""
+    return ex.group_report_table(leaderboard_countries(spark, root, explorer), "country")
+
+
+def sector_table(spark: SparkSession, root: str, explorer: ExplorerConfig = ExplorerConfig()) -> DataFrame:
+    """The sector leaderboard as a rounded table: sector, value, number of companies."""
+    return ex.group_report_table(leaderboard_sectors(spark, root, explorer), "sector")
+
+
 def display_names(spark: SparkSession, root: str, name_length: int = 30) -> DataFrame:
     """The display name of every master name, tagged by feed."""
     t = Tables(spark, root)
@@ -330,12 +340,12 @@ def _level(explorer: ExplorerConfig, level: str) -> ExplorerConfig:
 
 __all__ = [
     "build_panel", "chart_series", "check_master_keys", "company_lifetime", "company_month_returns",
-    "company_month_values", "company_totals", "country_domain", "country_totals", "display_names",
+    "company_month_values", "company_totals", "country_domain", "country_table", "country_totals", "display_names",
     "exclude_entities", "export_panel", "extract_companies", "extract_global_securities",
     "extract_na_securities", "extract_panel_subset", "labelled_panel", "leaderboard_companies",
     "leaderboard_countries", "leaderboard_from_feeds", "leaderboard_sectors", "leaderboard_table",
     "lifetime_leaders", "market_table", "merge_by_name", "month_ordinals", "one_issue_per_month",
     "peak_market_cap", "quotes_with_rates", "return_check", "search_names", "sector_domain",
-    "sector_totals", "size_screen", "slice_panel", "stage_inputs", "study_window", "top_bottom",
+    "sector_table", "sector_totals", "size_screen", "slice_panel", "stage_inputs", "study_window", "top_bottom",
     "usd_cross_rates", "usd_quotes", "valid_quotes", "year_bounds", "zero_sum_check",
 ]

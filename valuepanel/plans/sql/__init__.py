@@ -19,7 +19,7 @@ BUILD_QUERIES = (
 EXPLORER_QUERIES = (
     "labelled_panel", "slice_panel", "company_totals", "country_totals", "sector_totals", "merge_by_name",
     "search_names", "top_bottom", "leaderboard_companies", "leaderboard_countries", "leaderboard_sectors",
-    "chart_series", "leaderboard_table", "sector_domain", "country_domain",
+    "chart_series", "leaderboard_table", "sector_domain", "country_domain", "country_table", "sector_table",
 )
 FEED_EXPLORER_QUERIES = ("leaderboard_from_feeds",)
 STANDALONE_QUERIES = (
