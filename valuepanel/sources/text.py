@@ -29,7 +29,8 @@ def read_text_by_name(spark: SparkSession, path: str, schema: T.StructType, *, r
     come back NULL.  Extra file columns are ignored.  Numbers that do not parse
     become NULL; dates accept ``yyyy-MM-dd`` and ``yyyymmdd``.
     """
-    raw = spark.read.csv(path, header=True, nullValue=NULL_TOKEN, inferSchema=False, multiLine=False)
+    raw = spark.read.csv(path, header=True, nullValue=NULL_TOKEN, inferSchema=False, multiLine=False,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     raw = raw.toDF(*[_clean_header(c) for c in raw.columns])
     present = set(raw.columns)
     out = []
@@ -72,8 +73,10 @@ def read_lookup(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headed CSV with ``NA`` for missing values."""
+    """Write ``df`` as headed CSV with ``NA`` for missing values; white space in text is kept."""
     (df.write.mode(mode)
        .option("header", True)
        .option("nullValue", NULL_TOKEN)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
