@@ -45,21 +45,21 @@ class Feeds:
         self.global_company = spark.createDataFrame(list(global_company), COMPANY_SCHEMA)
         self.fx_daily = spark.createDataFrame(list(fx), FX_SCHEMA)
 
+    def inputs(self):
+        from valuepanel.plans.stage import extract_inputs
+
+        return extract_inputs(self.na_security, self.global_security, self.na_company, self.global_company,
+                              self.fx_daily)
+
     def build(self, cfg):
         from valuepanel.plans.build import build_tables
-        from valuepanel.plans.stage import stage_inputs
 
-        staged = stage_inputs(self.na_security, self.global_security, self.na_company, self.global_company,
-                              self.fx_daily)
-        return build_tables(staged.quotes(), staged.fx, cfg)
+        return build_tables(self.inputs(), cfg)
 
     def run(self, cfg):
         from valuepanel.plans.build import run_build
-        from valuepanel.plans.stage import stage_inputs
 
-        staged = stage_inputs(self.na_security, self.global_security, self.na_company, self.global_company,
-                              self.fx_daily)
-        return run_build(staged.quotes(), staged.fx, cfg)
+        return run_build(self.inputs(), cfg)
 
 
 def month_ends(*pairs):

@@ -42,11 +42,12 @@ def test_company_year_rollup_reuses_company_partitioning(build):
     plan = _plan(build.panel)
     exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert not [e for e in exchanges if "year" in e], exchanges
-    # Company rows are only ever shuffled by company (and company-month for the
-    # deduplication); everything else that shuffles is keyed by month.
+    # Quote rows shuffle once, combined per feed, company and month; company
+    # rows shuffle by company; everything else that shuffles is keyed by month.
     for e in exchanges:
         keys = [k.split("#")[0].strip() for k in e.split(",")[:-1]]
-        assert keys in (["gvkey"], ["gvkey", "month"], ["month"]), e
+        assert keys in (["feed", "gvkey", "month"], ["gvkey"], ["month"]), e
+    assert sum(1 for e in exchanges if e.startswith("feed")) == 1
     # The quote scan runs once: every consumer reads the persisted company-months.
     assert "InMemoryTableScan" in plan
 

@@ -12,7 +12,7 @@ from valuepanel.operators import explore as ex
 from valuepanel.plans import jobs
 from valuepanel.plans.build import build_tables
 from valuepanel.plans.leaderboard import level_rows
-from valuepanel.plans.stage import stage_inputs
+from valuepanel.plans.stage import extract_inputs
 from valuepanel.sources.tables import Tables
 
 FOLDER = "sf0.01"
@@ -27,8 +27,8 @@ def _panel(tables, cfg, shuffle=False):
     na, gl = tables.na_security, tables.global_security
     if shuffle:
         na, gl = na.repartition(7, F.rand(3)), gl.repartition(5, F.rand(5))
-    staged = stage_inputs(na, gl, tables.na_company, tables.global_company, tables.fx_daily)
-    return build_tables(staged.quotes(), staged.fx, cfg).panel
+    inputs = extract_inputs(na, gl, tables.na_company, tables.global_company, tables.fx_daily)
+    return build_tables(inputs, cfg).panel
 
 
 def _by_key(df):

@@ -30,22 +30,55 @@ def attach_company(sec: DataFrame, company: DataFrame) -> DataFrame:
     return sec.join(company.select("gvkey", *schemas.MASTER_COLUMNS), "gvkey", "inner")
 
 
-def harmonize_feed(staged: DataFrame, feed: str) -> DataFrame:
-    """Rename a staged feed's value columns to the shared names and tag its feed.
+def harmonize_feed(staged: DataFrame, feed: str, with_master: bool = True) -> DataFrame:
+    """Rename a feed's value columns to the shared names and tag its feed.
 
-    The global feed has no supplied one-month return, so ``trt1m`` is NULL there.
+    The global feed has no supplied one-month return, so ``trt1m`` is NULL
+    there.  ``with_master=False`` harmonises an extract that has no master
+    attributes yet.
     """
     renames = schemas.FEED_RENAMES[feed]
-    df = staged.withColumnsRenamed(renames)
-    if "trt1m" not in df.columns:
-        df = df.withColumn("trt1m", F.lit(None).cast("double"))
-    df = df.withColumn("feed", F.lit(feed)).withColumn("datadate", date_column(df, "datadate"))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.QUOTES.fields])
+    fields = [f for f in schemas.QUOTES.fields if with_master or f.name not in schemas.MASTER_COLUMNS]
+    out = []
+    for f in fields:
+        source = next((k for k, v in renames.items() if v == f.name), f.name)
+        if f.name == "feed":
+            c = F.lit(feed)
+        elif f.name == "datadate":
+            c = date_column(staged, source)
+        elif source not in staged.columns:
+            c = F.lit(None)
+        else:
+            c = F.col(source)
+        out.append(c.cast(f.dataType).alias(f.name))
+    return staged.select(*out)
 
 
 def combine_feeds(na: DataFrame, glob: DataFrame) -> DataFrame:
     """Bag union of both harmonised feeds by column name, North American rows first."""
-    return na.unionByName(glob, allowMissingColumns=True).select(*schemas.QUOTE_COLUMNS)
+    return na.unionByName(glob)
+
+
+def company_attributes(masters: DataFrame) -> DataFrame:
+    """One row per company key with each feed's master attributes as a struct (NULL if absent).
+
+    ``masters`` is both masters tagged by ``feed``, each unique on ``gvkey``.
+    """
+    attrs = F.struct(*schemas.MASTER_COLUMNS)
+    return masters.groupBy("gvkey").agg(
+        *[F.max(F.when(F.col("feed") == feed, attrs)).alias(f"_{feed}") for feed in FEED_RANK])
+
+
+def attach_feed_master(rows: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Attach to each row the master attributes of its own feed; rows without them drop.
+
+    Joined on the company key alone, so rows already partitioned by company
+    stay so.
+    """
+    df = rows.join(attributes, "gvkey", "inner")
+    own = F.when(F.col("feed") == "na", F.col("_na")).otherwise(F.col("_global"))
+    df = df.withColumn("_own", own).where(F.col("_own").isNotNull())
+    return df.select(*rows.columns, *[F.col(f"_own.{c}").alias(c) for c in schemas.MASTER_COLUMNS])
 
 
 def exclude_entities(quotes: DataFrame, companies=(), countries=()) -> DataFrame:
@@ -84,11 +117,19 @@ def usd_market_cap(quotes: DataFrame) -> DataFrame:
 
 
 def usd_quotes(rated: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
-    """Clean rated quotes by exclusions, validity floors and the study window; value in USD."""
-    df = exclude_entities(rated, cfg.exclude_companies, cfg.exclude_countries)
+    """Clean rated quotes by exclusions, validity floors and the study window; value in USD.
+
+    Quotes without master attributes (no ``loc``) are cleaned by every rule
+    but the country exclusion, which then applies once they are attached.
+    """
+    countries = cfg.exclude_countries if "loc" in rated.columns else ()
+    df = exclude_entities(rated, cfg.exclude_companies, countries)
     df = valid_quotes(df, cfg.floor)
     df = study_window(df, cfg.first_year, cfg.last_year)
-    return usd_market_cap(df).select(*schemas.USD_COLUMNS)
+    return usd_market_cap(df).select(*[c for c in schemas.USD_COLUMNS if c in rated.columns or c in _VALUED])
+
+
+_VALUED = ("prc", "mcend", "month", "year")
 
 
 def peak_market_cap(quotes: DataFrame) -> DataFrame:
@@ -117,29 +158,38 @@ def _pick_struct(columns: list[str]):
     rest = [c for c in columns if c not in _PICK_ORDER]
     feed_rank = F.when(F.col("feed") == "na", F.lit(FEED_RANK["na"])).otherwise(F.lit(FEED_RANK["global"]))
     fields = [feed_rank.alias("_feed_rank") if c == "_feed_rank" else F.col(c) for c in _PICK_ORDER]
-    return F.struct(*fields, *[F.col(c) for c in rest]), rest
+    return F.struct(*fields, *[F.col(c) for c in rest])
 
 
-def one_issue_per_month(quotes: DataFrame, with_peak: bool = False) -> DataFrame:
-    """One quote per company and month: the lowest ``iid``, NA feed before global.
+def pick_per_month(quotes: DataFrame, keys: tuple[str, ...] = ("gvkey",), with_peak: bool = False) -> DataFrame:
+    """One quote per ``keys`` and month, chosen by the pick order.
 
     Written as an aggregate of ``min(struct(order..., row...))`` instead of a
     ``row_number`` window: the minimum combines map-side, so each task ships at
-    most one row per company-month to the shuffle however many issues and
-    days a company has.
+    most one row per key and month to the shuffle however many issues and days
+    a company has.
 
-    With ``with_peak`` the same pass also returns the month's largest ``mcend``
-    and whether every row of the month had one, from which the company's peak
-    market cap follows without another scan of the quotes.
+    With ``with_peak`` the same pass returns the month's largest ``mcend`` and
+    whether every row had one (``_mc_max``, ``_mc_complete``).  Inputs that are
+    already picks carry these columns and are combined instead.
     """
-    columns = [c for c in quotes.columns if c not in ("gvkey", "month")]
-    pick, _ = _pick_struct(columns)
-    aggs = [F.min(pick).alias("_pick")]
+    group = list(keys) + ["month"]
+    carried = [c for c in quotes.columns if c not in group and c not in ("_mc_max", "_mc_complete")]
+    aggs = [F.min(_pick_struct(carried)).alias("_pick")]
     if with_peak:
-        aggs += [F.max("mcend").alias("_mc_max"),
-                 (F.count("mcend") == F.count(F.lit(1))).alias("_mc_complete")]
-    df = quotes.groupBy("gvkey", "month").agg(*aggs)
-    out = [F.col(f"_pick.{c}").alias(c) if c not in ("gvkey", "month") else F.col(c) for c in quotes.columns]
+        if "_mc_max" in quotes.columns:
+            aggs += [F.max("_mc_max").alias("_mc_max"), F.min("_mc_complete").alias("_mc_complete")]
+        else:
+            aggs += [F.max("mcend").alias("_mc_max"),
+                     (F.count("mcend") == F.count(F.lit(1))).alias("_mc_complete")]
+    df = quotes.groupBy(*group).agg(*aggs)
+    out = [F.col(c) if c in group else F.col(f"_pick.{c}").alias(c)
+           for c in quotes.columns if c not in ("_mc_max", "_mc_complete")]
     if with_peak:
         out += ["_mc_max", "_mc_complete"]
     return df.select(*out)
+
+
+def one_issue_per_month(quotes: DataFrame, with_peak: bool = False) -> DataFrame:
+    """One quote per company and month: the lowest ``iid``, NA feed before global."""
+    return pick_per_month(quotes, ("gvkey",), with_peak)

@@ -1,13 +1,17 @@
-"""The panel build: from staged quotes and rates to the company-year panel.
+"""The panel build: from extracted quotes, masters and rates to the company-year panel.
 
 Physical shape of the build, for a quote scan of any size:
 
 1. The scan of both feeds is filtered and projected at the source, joined to
-   the broadcast rate table and valued in USD - all narrow.
-2. One quote per company-month is chosen by an aggregate that combines
-   map-side, together with each month's peak cap; this is the first shuffle.
-3. The company-months shuffle once more, by company, for the size screen and
-   are persisted there, as three later stages read them.
+   the broadcast rate table, cleaned and valued in USD - all narrow.
+2. One quote per feed, company and month is chosen by an aggregate that
+   combines map-side, together with each month's peak cap.  This is the only
+   shuffle of quote rows, and it ships at most one row per feed, company and
+   month from each task, however busy a company is.
+3. Those rows are repartitioned by company and joined to one row of master
+   attributes per company; the choice across feeds and the size screen then
+   run within that partitioning.  The screened company-months are persisted,
+   as three later stages read them.
 4. The lagged returns shuffle the company-months by company; the company-year
    roll-up reuses that partitioning.
 5. The observed months and the market are aggregated to one row per month
@@ -16,19 +20,23 @@ Physical shape of the build, for a quote scan of any size:
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuepanel import schemas
 from valuepanel.config import BuildConfig
+from valuepanel.functions.columns import not_listed
 from valuepanel.operators.checks import require_zero_sum
 from valuepanel.operators.fx import attach_fx, usd_cross_rates
 from valuepanel.operators.market import market_table
 from valuepanel.operators.panel import company_lifetime, company_month_values, company_year
 from valuepanel.operators.returns import attach_month_ordinal, company_month_returns, month_ordinals
-from valuepanel.operators.securities import one_issue_per_month, usd_quotes
+from valuepanel.operators.securities import attach_feed_master, company_attributes, pick_per_month, usd_quotes
+from valuepanel.plans.stage import Extracted
 from valuepanel.session import checkpointed
 
 
@@ -56,21 +64,26 @@ class BuildTables:
     a lost block is recomputed from its lineage.  ``release`` drops it.
     """
 
-    def __init__(self, quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()) -> None:
-        self.quotes, self.fx, self.cfg = quotes, fx, cfg
+    def __init__(self, inputs: Extracted, cfg: BuildConfig = BuildConfig()) -> None:
+        self.inputs, self.cfg = inputs, cfg
 
     @cached_property
     def rated(self) -> DataFrame:
-        return attach_fx(self.quotes, usd_cross_rates(self.fx), self.cfg.max_broadcast_rate_rows)
+        """Quotes with their same-day USD rate (no master attributes yet)."""
+        return attach_fx(self.inputs.quotes, usd_cross_rates(self.inputs.fx), self.cfg.max_broadcast_rate_rows)
 
     @cached_property
     def usd(self) -> DataFrame:
-        return usd_quotes(self.rated, self.cfg)
+        """Cleaned quotes in USD; the country exclusion waits for the master attributes."""
+        return usd_quotes(self.rated, replace(self.cfg, exclude_countries=()))
 
     @cached_property
     def monthly(self) -> DataFrame:
-        monthly = screen_monthly(one_issue_per_month(self.usd, with_peak=True), self.cfg.min_cap)
-        return monthly.persist(StorageLevel.MEMORY_AND_DISK)
+        per_feed = pick_per_month(self.usd, ("feed", "gvkey"), with_peak=True).repartition("gvkey")
+        attached = attach_feed_master(per_feed, company_attributes(self.inputs.masters))
+        attached = attached.where(not_listed("loc", self.cfg.exclude_countries))
+        monthly = screen_monthly(pick_per_month(attached, ("gvkey",), with_peak=True), self.cfg.min_cap)
+        return monthly.select(*schemas.USD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def ordinals(self) -> DataFrame:
@@ -98,12 +111,12 @@ class BuildTables:
             self.monthly.unpersist()
 
 
-def build_tables(quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()) -> BuildTables:
-    """All build stages over harmonised quotes (with master attributes) and raw rates."""
-    return BuildTables(quotes, fx, cfg)
+def build_tables(inputs: Extracted, cfg: BuildConfig = BuildConfig()) -> BuildTables:
+    """All build stages over the extracted quotes, masters and rates."""
+    return BuildTables(inputs, cfg)
 
 
-def run_build(quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig(),
+def run_build(inputs: Extracted, cfg: BuildConfig = BuildConfig(),
               out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Build, check and optionally write the panel; returns the stored panel.
 
@@ -111,7 +124,7 @@ def run_build(quotes: DataFrame, fx: DataFrame, cfg: BuildConfig = BuildConfig()
     every year (raising otherwise) and only then written, ordered by company
     and year.
     """
-    tables = build_tables(quotes, fx, cfg)
+    tables = build_tables(inputs, cfg)
     panel = checkpointed(tables.panel)
     tables.release()
     require_zero_sum(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol)
@@ -127,7 +140,6 @@ def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
     ranges in file-name order and no single task writes the whole panel.
     ``fmt='csv'`` writes headed text with ``NA`` for missing values.
     """
-    from valuepanel import schemas
     from valuepanel.sources.text import write_text
 
     ordered = panel.select(*schemas.PANEL_COLUMNS).orderBy("gvkey", "year")

@@ -22,7 +22,7 @@ from valuepanel.functions.columns import display_name
 from valuepanel.operators import explore as ex
 from valuepanel.operators.checks import check_master_keys as master_key_violations
 from valuepanel.operators.checks import require_empty, require_zero_sum, zero_sum_residuals
-from valuepanel.operators.fx import usd_cross_rates as cross_rates
+from valuepanel.operators.fx import attach_fx, usd_cross_rates as cross_rates
 from valuepanel.operators.panel import VALUE_COLUMNS, company_lifetime as lifetime_table
 from valuepanel.operators.panel import lifetime_leaders as leaders
 from valuepanel.operators.ranking import top_bottom as cut_top_bottom
@@ -30,7 +30,7 @@ from valuepanel.operators.returns import RETURN_COLUMNS
 from valuepanel.operators import securities as sec
 from valuepanel.plans.build import build_tables, run_build, write_panel
 from valuepanel.plans.leaderboard import explorer_slice, leaderboard
-from valuepanel.plans.stage import Staged, stage_inputs as stage, write_staged
+from valuepanel.plans.stage import Extracted, Staged, extract_inputs, stage_inputs as stage, write_staged
 from valuepanel.session import checkpointed, new_output_path
 from valuepanel.sources.extract import extract_companies as company_columns
 from valuepanel.sources.extract import extract_global, extract_na, extract_panel_subset as panel_subset
@@ -45,9 +45,20 @@ def _staged(spark: SparkSession, root: str, extract: ExtractConfig = ExtractConf
     return stage(t.na_security, t.global_security, t.na_company, t.global_company, t.fx_daily, extract, check)
 
 
+def _extracted(spark: SparkSession, root: str, extract: ExtractConfig = ExtractConfig()) -> Extracted:
+    t = Tables(spark, root)
+    return extract_inputs(t.na_security, t.global_security, t.na_company, t.global_company, t.fx_daily, extract)
+
+
 def _build(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig = ExtractConfig()):
+    return build_tables(_extracted(spark, root, extract), cfg)
+
+
+def _rated(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig = ExtractConfig()) -> DataFrame:
+    """Staged quotes (with master attributes) and their same-day USD rate."""
     staged = _staged(spark, root, extract)
-    return build_tables(staged.quotes(), staged.fx, cfg)
+    rated = attach_fx(staged.quotes(), cross_rates(staged.fx), cfg.max_broadcast_rate_rows)
+    return rated.select(*schemas.RATED_COLUMNS)
 
 
 def _panel_tables(spark: SparkSession, root: str):
@@ -109,39 +120,37 @@ def usd_cross_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def quotes_with_rates(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Staged quotes with their same-day USD conversion rate."""
-    return _build(spark, root, cfg).rated.select(*schemas.RATED_COLUMNS)
+    return _rated(spark, root, cfg)
 
 
 def exclude_entities(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Rated quotes without the excluded companies and headquarters countries."""
-    rated = _build(spark, root, cfg).rated.select(*schemas.RATED_COLUMNS)
-    return sec.exclude_entities(rated, cfg.exclude_companies, cfg.exclude_countries)
+    return sec.exclude_entities(_rated(spark, root, cfg), cfg.exclude_companies, cfg.exclude_countries)
 
 
 def valid_quotes(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Rated quotes whose price, factors and shares are present and above the floor."""
-    return sec.valid_quotes(_build(spark, root, cfg).rated.select(*schemas.RATED_COLUMNS), cfg.floor)
+    return sec.valid_quotes(_rated(spark, root, cfg), cfg.floor)
 
 
 def study_window(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Rated quotes inside the study window (with the seeding December)."""
-    return sec.study_window(_build(spark, root, cfg).rated.select(*schemas.RATED_COLUMNS),
-                            cfg.first_year, cfg.last_year)
+    return sec.study_window(_rated(spark, root, cfg), cfg.first_year, cfg.last_year)
 
 
 def usd_quotes(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Cleaned quotes valued in US dollars."""
-    return _build(spark, root, cfg).usd
+    return sec.usd_quotes(_rated(spark, root, cfg), cfg)
 
 
 def peak_market_cap(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Each company's peak USD market cap over its cleaned quotes."""
-    return sec.peak_market_cap(_build(spark, root, cfg).usd)
+    return sec.peak_market_cap(sec.usd_quotes(_rated(spark, root, cfg), cfg))
 
 
 def size_screen(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Cleaned quotes of companies whose peak cap reaches the minimum size."""
-    return sec.size_screen(_build(spark, root, cfg).usd, cfg.min_cap)
+    return sec.size_screen(sec.usd_quotes(_rated(spark, root, cfg), cfg), cfg.min_cap)
 
 
 def one_issue_per_month(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
@@ -181,8 +190,7 @@ def company_month_values(spark: SparkSession, root: str, cfg: BuildConfig = Buil
 
 def _checked_panel(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig = ExtractConfig(),
                    out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    staged = _staged(spark, root, extract)
-    return run_build(staged.quotes(), staged.fx, cfg, out_path, fmt)
+    return run_build(_extracted(spark, root, extract), cfg, out_path, fmt)
 
 
 def build_panel(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig(),

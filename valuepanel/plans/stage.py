@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from valuepanel import schemas
 from valuepanel.config import ExtractConfig
@@ -17,6 +18,15 @@ from valuepanel.operators.securities import attach_company, combine_feeds, harmo
 from valuepanel.sources.extract import extract_companies, extract_fx, extract_global, extract_na
 
 
+@dataclass(frozen=True)
+class Extracted:
+    """Build inputs before the master join: bare harmonised quotes, tagged masters, rates."""
+
+    quotes: DataFrame
+    masters: DataFrame
+    fx: DataFrame
+
+
 @dataclass(frozen=True)
 class Staged:
     """Staged inputs: each feed with its native column names plus master attributes, and the rates."""
@@ -43,6 +53,26 @@ def stage_inputs(na_security: DataFrame, global_security: DataFrame, na_company:
     return Staged(na=na, glob=glob, fx=extract_fx(fx))
 
 
+def extract_inputs(na_security: DataFrame, global_security: DataFrame, na_company: DataFrame,
+                   global_company: DataFrame, fx: DataFrame, cfg: ExtractConfig = ExtractConfig(),
+                   check: bool = True) -> Extracted:
+    """The same extracts as :func:`stage_inputs`, with the masters kept apart.
+
+    The build attaches master attributes only after the quotes are reduced
+    to one row per feed, company and month, so the quote stream is never
+    shuffled by company key before it is combined.
+    """
+    na_master = extract_companies(na_company)
+    global_master = extract_companies(global_company)
+    if check:
+        require_empty(check_master_keys(na_master, global_master), "a company master holds a key twice")
+    quotes = combine_feeds(harmonize_feed(extract_na(na_security, cfg), "na", with_master=False),
+                           harmonize_feed(extract_global(global_security, cfg), "global", with_master=False))
+    masters = (na_master.select(F.lit("na").alias("feed"), "*")
+               .unionByName(global_master.select(F.lit("global").alias("feed"), "*")))
+    return Extracted(quotes=quotes, masters=masters, fx=extract_fx(fx))
+
+
 def write_staged(staged: Staged, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the three staged datasets under ``out_dir``; returns their paths.
 
