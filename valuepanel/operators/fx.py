@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuepanel.session import broadcast_if_small
 
 USD = "USD"
 
@@ -26,12 +25,18 @@ def usd_cross_rates(fx: DataFrame) -> DataFrame:
                       F.try_divide(F.col("exratd"), F.col("_usd")).alias("usdconv")))
 
 
-def attach_fx(quotes: DataFrame, rates: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def attach_fx(quotes: DataFrame, rates: DataFrame, max_broadcast_rows: int = 5_000_000,
+              rate_rows: int | None = None) -> DataFrame:
     """Inner join of quotes to the same-day rate of their currency (exact date, no fallback).
 
     The rate table grows with currencies times days, not with quotes, so it is
     broadcast after a row count; the quote scan then never shuffles.  A quote
     stream is heavily skewed on (currency, day) - every USD quote of a month end
     shares one key - which a shuffle join would put into a single task.
+    Beyond ``max_broadcast_rows`` the join shuffles and adaptive execution
+    splits the busy keys.  ``rate_rows`` passes a known row count (cross rates
+    have one row per input rate) instead of counting ``rates``.
     """
-    return quotes.join(broadcast_if_small(rates, max_broadcast_rows), ["curcd", "datadate"], "inner")
+    n = rates.count() if rate_rows is None else rate_rows
+    side = F.broadcast(rates) if n <= max_broadcast_rows else rates
+    return quotes.join(side, ["curcd", "datadate"], "inner")

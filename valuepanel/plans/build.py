@@ -37,7 +37,8 @@ from valuepanel.operators.panel import company_lifetime, company_month_values, c
 from valuepanel.operators.returns import attach_month_ordinal, company_month_returns, month_ordinals
 from valuepanel.operators.securities import attach_feed_master, company_attributes, pick_per_month, usd_quotes
 from valuepanel.plans.stage import Extracted
-from valuepanel.session import checkpointed
+from valuepanel.session import new_output_path
+from valuepanel.sources.text import read_panel
 
 
 def screen_monthly(monthly: DataFrame, min_cap: float) -> DataFrame:
@@ -70,7 +71,8 @@ class BuildTables:
     @cached_property
     def rated(self) -> DataFrame:
         """Quotes with their same-day USD rate (no master attributes yet)."""
-        return attach_fx(self.inputs.quotes, usd_cross_rates(self.inputs.fx), self.cfg.max_broadcast_rate_rows)
+        fx = self.inputs.fx
+        return attach_fx(self.inputs.quotes, usd_cross_rates(fx), self.cfg.max_broadcast_rate_rows, fx.count())
 
     @cached_property
     def usd(self) -> DataFrame:
@@ -118,19 +120,26 @@ def build_tables(inputs: Extracted, cfg: BuildConfig = BuildConfig()) -> BuildTa
 
 def run_build(inputs: Extracted, cfg: BuildConfig = BuildConfig(),
               out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Build, check and optionally write the panel; returns the stored panel.
+    """Build, check and write the panel; returns the written panel read back.
 
-    The panel is checkpointed to the shared folder, checked to sum to zero in
-    every year (raising otherwise) and only then written, ordered by company
-    and year.
+    The panel is computed once (persisted), checked to sum to zero in every
+    year (raising otherwise) and only then written, ordered by company and
+    year, to ``out_path`` or to a fresh folder under the shared folder.  The
+    returned table reads the written files, so later queries start from them.
     """
+    spark = inputs.quotes.sparkSession
     tables = build_tables(inputs, cfg)
-    panel = checkpointed(tables.panel)
-    tables.release()
-    require_zero_sum(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol)
-    if out_path is not None:
-        write_panel(panel, out_path, fmt)
-    return panel
+    panel = tables.panel.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_zero_sum(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol)
+        path = out_path or new_output_path(spark, "panel")
+        write_panel(panel, path, fmt)
+    finally:
+        panel.unpersist()
+        tables.release()
+    if fmt == "csv":
+        return read_panel(spark, path)
+    return spark.read.parquet(path).select(*schemas.PANEL_COLUMNS)
 
 
 def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -21,7 +21,7 @@ from valuepanel.config import BuildConfig, ExplorerConfig, ExtractConfig
 from valuepanel.functions.columns import display_name
 from valuepanel.operators import explore as ex
 from valuepanel.operators.checks import check_master_keys as master_key_violations
-from valuepanel.operators.checks import require_empty, require_zero_sum, zero_sum_residuals
+from valuepanel.operators.checks import require_empty, zero_sum_residuals
 from valuepanel.operators.fx import attach_fx, usd_cross_rates as cross_rates
 from valuepanel.operators.panel import VALUE_COLUMNS, company_lifetime as lifetime_table
 from valuepanel.operators.panel import lifetime_leaders as leaders
@@ -31,7 +31,7 @@ from valuepanel.operators import securities as sec
 from valuepanel.plans.build import build_tables, run_build, write_panel
 from valuepanel.plans.leaderboard import explorer_slice, leaderboard
 from valuepanel.plans.stage import Extracted, Staged, extract_inputs, stage_inputs as stage, write_staged
-from valuepanel.session import checkpointed, new_output_path
+from valuepanel.session import new_output_path
 from valuepanel.sources.extract import extract_companies as company_columns
 from valuepanel.sources.extract import extract_global, extract_na, extract_panel_subset as panel_subset
 from valuepanel.sources.tables import Tables
@@ -57,7 +57,7 @@ def _build(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractCon
 def _rated(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig = ExtractConfig()) -> DataFrame:
     """Staged quotes (with master attributes) and their same-day USD rate."""
     staged = _staged(spark, root, extract)
-    rated = attach_fx(staged.quotes(), cross_rates(staged.fx), cfg.max_broadcast_rate_rows)
+    rated = attach_fx(staged.quotes(), cross_rates(staged.fx), cfg.max_broadcast_rate_rows, staged.fx.count())
     return rated.select(*schemas.RATED_COLUMNS)
 
 
@@ -195,18 +195,13 @@ def _checked_panel(spark: SparkSession, root: str, cfg: BuildConfig, extract: Ex
 
 def build_panel(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig(),
                 out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Build, check and write the company-year panel from the raw feeds; returns it."""
-    out_path = out_path or new_output_path(spark, "panel")
-    _checked_panel(spark, root, cfg, out_path=out_path, fmt=fmt)
-    if fmt == "csv":
-        return read_panel(spark, out_path)
-    return spark.read.parquet(out_path)
+    """Build, check and write the company-year panel from the raw feeds; returns it read back."""
+    return _checked_panel(spark, root, cfg, out_path=out_path or new_output_path(spark, "panel"), fmt=fmt)
 
 
 def zero_sum_check(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Per-year residual of the built panel's value; raises when any year fails."""
-    panel = checkpointed(_build(spark, root, cfg).panel)
-    require_zero_sum(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol)
+    panel = _checked_panel(spark, root, cfg)
     return zero_sum_residuals(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol)
 
 

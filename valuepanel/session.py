@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and cut its lineage.
 
     Later actions read the stored rows, so they see exactly the same values even
-    if executors are lost and tasks are retried.
+    if executors are lost and tasks are retried.  The rows are persisted while
+    the checkpoint is written, so the plan runs once rather than once for the
+    count and again for the files.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
