@@ -38,18 +38,25 @@ def test_quote_scans_push_filters_and_prune_columns(build):
     assert "ReadSchema: struct<tocurd:string,datadate:date,exratd:double>" in plan
 
 
+def _exchange_keys(plan: str) -> list[list[str]]:
+    return [[k.split("#")[0].strip() for k in e.split(",")[:-1]]
+            for e in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
+
+
+def test_quotes_shuffle_once_after_combining(build):
+    keys = _exchange_keys(_plan(build.company_months()))
+    # One shuffle of quote rows, combined per feed, company and month; then
+    # company-months by company (the masters aggregate by company too).
+    assert keys.count(["feed", "gvkey", "month"]) == 1
+    assert all(k in (["feed", "gvkey", "month"], ["gvkey"]) for k in keys), keys
+
+
 def test_company_year_rollup_reuses_company_partitioning(build):
     plan = _plan(build.panel)
-    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
-    assert not [e for e in exchanges if "year" in e], exchanges
-    # Quote rows shuffle once, combined per feed, company and month; company
-    # rows shuffle by company; everything else that shuffles is keyed by month.
-    for e in exchanges:
-        keys = [k.split("#")[0].strip() for k in e.split(",")[:-1]]
-        assert keys in (["feed", "gvkey", "month"], ["gvkey"], ["month"]), e
-    assert sum(1 for e in exchanges if e.startswith("feed")) == 1
-    # The quote scan runs once: every consumer reads the persisted company-months.
-    assert "InMemoryTableScan" in plan
+    keys = _exchange_keys(plan)
+    assert all(k in (["gvkey"], ["month"]) for k in keys), keys
+    # The quote scan runs once: every consumer reads the checkpointed company-months.
+    assert "Scan parquet" not in plan and "Scan ExistingRDD" in plan
 
 
 def test_windows_over_company_rows_are_partitioned(build):

@@ -10,8 +10,8 @@ Physical shape of the build, for a quote scan of any size:
    month from each task, however busy a company is.
 3. Those rows are repartitioned by company and joined to one row of master
    attributes per company; the choice across feeds and the size screen then
-   run within that partitioning.  The screened company-months are persisted,
-   as three later stages read them.
+   run within that partitioning.  The screened company-months are
+   checkpointed, as three later stages read them.
 4. The lagged returns shuffle the company-months by company; the company-year
    roll-up reuses that partitioning.
 5. The observed months and the market are aggregated to one row per month
@@ -37,7 +37,7 @@ from valuepanel.operators.panel import company_lifetime, company_month_values, c
 from valuepanel.operators.returns import attach_month_ordinal, company_month_returns, month_ordinals
 from valuepanel.operators.securities import attach_feed_master, company_attributes, pick_per_month, usd_quotes
 from valuepanel.plans.stage import Extracted
-from valuepanel.session import new_output_path
+from valuepanel.session import checkpointed, new_output_path
 from valuepanel.sources.text import read_panel
 
 
@@ -61,8 +61,9 @@ class BuildTables:
 
     ``monthly`` (one row per screened company-month) feeds three consumers:
     the observed months, the returns and, through them, the market.  It is
-    persisted, so the quote scan, the rate join and the deduplication run once;
-    a lost block is recomputed from its lineage.  ``release`` drops it.
+    checkpointed to the shared folder when first used, so the quote scan, the
+    rate join and the deduplication run once, retried tasks read the stored
+    rows, and no cached table outlives the build.
     """
 
     def __init__(self, inputs: Extracted, cfg: BuildConfig = BuildConfig()) -> None:
@@ -79,13 +80,17 @@ class BuildTables:
         """Cleaned quotes in USD; the country exclusion waits for the master attributes."""
         return usd_quotes(self.rated, replace(self.cfg, exclude_countries=()))
 
-    @cached_property
-    def monthly(self) -> DataFrame:
+    def company_months(self) -> DataFrame:
+        """Screened company-months as a lazy plan over the quote scan."""
         per_feed = pick_per_month(self.usd, ("feed", "gvkey"), with_peak=True).repartition("gvkey")
         attached = attach_feed_master(per_feed, company_attributes(self.inputs.masters))
         attached = attached.where(not_listed("loc", self.cfg.exclude_countries))
         monthly = screen_monthly(pick_per_month(attached, ("gvkey",), with_peak=True), self.cfg.min_cap)
-        return monthly.select(*schemas.USD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        return monthly.select(*schemas.USD_COLUMNS)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return checkpointed(self.company_months())
 
     @cached_property
     def ordinals(self) -> DataFrame:
@@ -107,11 +112,6 @@ class BuildTables:
     def panel(self) -> DataFrame:
         return company_year(self.values)
 
-    def release(self) -> None:
-        """Drop the persisted company-months once no further result is needed."""
-        if "monthly" in self.__dict__:
-            self.monthly.unpersist()
-
 
 def build_tables(inputs: Extracted, cfg: BuildConfig = BuildConfig()) -> BuildTables:
     """All build stages over the extracted quotes, masters and rates."""
@@ -136,7 +136,6 @@ def run_build(inputs: Extracted, cfg: BuildConfig = BuildConfig(),
         write_panel(panel, path, fmt)
     finally:
         panel.unpersist()
-        tables.release()
     if fmt == "csv":
         return read_panel(spark, path)
     return spark.read.parquet(path).select(*schemas.PANEL_COLUMNS)
