@@ -241,3 +241,28 @@ def test_rounding_is_display_only(spark):
                                    "name string, liva double, first int, last int, country string, sector string")
     rows = ex.report_table(ranked).orderBy("position").collect()
     assert [(r.name, r.liva_b) for r in rows] == [("b", 1.0), ("a", 1.0)]
+
+
+def test_split_offset_by_factor_leaves_returns_unchanged(spark):
+    prices = [10, 11, 12, 13, 14, 15]
+    plain = Feeds(spark, na=series("000001", MONTHS, prices) + series("000002", MONTHS, [20, 21, 19, 22, 23, 24]),
+                  na_company=masters("000001", "000002"), fx=usd_fx())
+    # A 3-for-1 split in February: later prices are a third, later share counts
+    # triple, and the cumulative factor of the earlier rows is 3.
+    split = [na_quote("000001", d, p / (3 if d >= FEB else 1), ajex=(1 if d >= FEB else 3),
+                      csho=1e8 * (3 if d >= FEB else 1))
+             for d, p in zip(MONTHS, prices)]
+    with_split = Feeds(spark, na=split + series("000002", MONTHS, [20, 21, 19, 22, 23, 24]),
+                       na_company=masters("000001", "000002"), fx=usd_fx())
+    a = {(r.gvkey, r.month): r.tsr for r in plain.build(CFG).returns.collect()}
+    b = {(r.gvkey, r.month): r.tsr for r in with_split.build(CFG).returns.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert b[k] == pytest.approx(a[k], abs=1e-12)
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from valuepanel.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError, match="lower_bound"):
+        read_jdbc(spark, "jdbc:none://unused", "quotes", partition_column="datadate", num_partitions=4)

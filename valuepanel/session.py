@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared working folder and size-checked broadcasts."""
+"""Session-level helpers: the shared working folder and checkpoints."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,13 +48,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond ``max_rows`` the join shuffles.
-
-    For tables whose size does not follow the data volume (exchange rates,
-    lookups); the count of a Parquet scan is answered from file metadata.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
