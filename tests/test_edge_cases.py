@@ -266,3 +266,13 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
 
     with pytest.raises(ValueError, match="lower_bound"):
         read_jdbc(spark, "jdbc:none://unused", "quotes", partition_column="datadate", num_partitions=4)
+
+
+def test_search_folds_case_beyond_ascii(spark):
+    # Names made up for the test.
+    rows = spark.createDataFrame([("Éclair holdings", 1.0), ("Ölwerk ag", 2.0), (None, 3.0), ("Acme inc", 4.0)],
+                                 "name string, liva double")
+    assert [r.name for r in ex.search_names(rows, "^éclair").collect()] == ["Éclair holdings"]
+    assert [r.name for r in ex.search_names(rows, "ÖLW").collect()] == ["Ölwerk ag"]
+    assert ex.search_names(rows, "").count() == 4
+    assert ex.search_names(rows, ".*").count() == 3
