@@ -276,3 +276,13 @@ def test_search_folds_case_beyond_ascii(spark):
     assert [r.name for r in ex.search_names(rows, "ÖLW").collect()] == ["Ölwerk ag"]
     assert ex.search_names(rows, "").count() == 4
     assert ex.search_names(rows, ".*").count() == 3
+
+
+def test_exclusion_lists_as_tables(spark):
+    df = spark.createDataFrame([("1", None), ("2", "BRA"), ("3", "USA"), (None, "USA"), ("4", "ARG")],
+                               "gvkey string, loc string")
+    keys = spark.createDataFrame([("2",), ("9",), (None,)], "k string")
+    countries = spark.createDataFrame([("ARG",)], "c string")
+    kept = exclude_entities(df, keys, countries)
+    assert sorted((r.gvkey or "-", r.loc or "-") for r in kept.collect()) == [("-", "USA"), ("1", "-"), ("3", "USA")]
+    assert kept.columns == ["gvkey", "loc"]

@@ -89,3 +89,14 @@ def test_positions_are_a_permutation(spark, data_dir):
     assert list(lt["rank"]) == list(range(1, len(lt) + 1))
     assert list(lt["liva"]) == sorted(lt["liva"], reverse=True)
     assert lt["cumliva"].iloc[-1] == pytest.approx(lt["liva"].sum(), abs=1e-9)
+
+
+def test_exclusion_tables_match_exclusion_lists(spark, tables):
+    cfg = BuildConfig()
+    as_tables = replace(cfg, exclude_companies=spark.createDataFrame([(k,) for k in cfg.exclude_companies], "k string"),
+                        exclude_countries=spark.createDataFrame([(c,) for c in cfg.exclude_countries], "c string"))
+    a = _by_key(_panel(tables, cfg))
+    b = _by_key(_panel(tables, as_tables))
+    assert a.keys() == b.keys()
+    for k in a:
+        assert b[k].liva == pytest.approx(a[k].liva, abs=1e-12)

@@ -29,7 +29,8 @@ class BuildConfig:
     ``first_year`` and ``last_year`` are inclusive.  Quotes from 1 December of
     the year before ``first_year`` are kept so that the first return can be
     formed.  ``min_cap`` is in billions of USD and inclusive.  ``floor`` applies
-    to price, split factor and return factor in the quote currency.
+    to price, split factor and return factor in the quote currency.  The
+    exclusion lists are values or, for long lists, one-column DataFrames.
     """
 
     first_year: int = 1999

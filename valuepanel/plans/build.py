@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 
 from valuepanel import schemas
 from valuepanel.config import BuildConfig
-from valuepanel.functions.columns import not_listed
 from valuepanel.operators.checks import require_zero_sum
 from valuepanel.operators.fx import attach_fx, usd_cross_rates
 from valuepanel.operators.market import market_table
 from valuepanel.operators.panel import company_lifetime, company_month_values, company_year
 from valuepanel.operators.returns import attach_month_ordinal, company_month_returns, month_ordinals
-from valuepanel.operators.securities import attach_feed_master, company_attributes, pick_per_month, usd_quotes
+from valuepanel.operators.securities import (
+    attach_feed_master, company_attributes, exclude_entities, pick_per_month, usd_quotes,
+)
 from valuepanel.plans.stage import Extracted
 from valuepanel.session import checkpointed, new_output_path
 from valuepanel.sources.text import read_panel
@@ -84,7 +85,7 @@ class BuildTables:
         """Screened company-months as a lazy plan over the quote scan."""
         per_feed = pick_per_month(self.usd, ("feed", "gvkey"), with_peak=True).repartition("gvkey")
         attached = attach_feed_master(per_feed, company_attributes(self.inputs.masters))
-        attached = attached.where(not_listed("loc", self.cfg.exclude_countries))
+        attached = exclude_entities(attached, (), self.cfg.exclude_countries)
         monthly = screen_monthly(pick_per_month(attached, ("gvkey",), with_peak=True), self.cfg.min_cap)
         return monthly.select(*schemas.USD_COLUMNS)
 
