@@ -43,3 +43,40 @@ def leaderboard(panel: DataFrame, sectors: DataFrame, countries: DataFrame,
                 cfg: ExplorerConfig = ExplorerConfig()) -> DataFrame:
     """The full explorer query at the configured level (companies, countries or sectors)."""
     return leaderboard_from_labelled(ex.labelled_panel(panel, sectors, countries), cfg)
+
+
+class Explorer:
+    """Many explorer queries over one panel, labelled once.
+
+    The labelled panel is checkpointed to the shared folder when the explorer
+    is created; every request (choices, leaderboards at any level, chart and
+    table views) starts from those stored rows instead of labelling again.
+    """
+
+    def __init__(self, panel: DataFrame, sectors: DataFrame, countries: DataFrame) -> None:
+        from valuepanel.session import checkpointed
+
+        self.labelled = checkpointed(ex.labelled_panel(panel, sectors, countries))
+
+    def sectors(self) -> DataFrame:
+        return ex.sector_domain(self.labelled)
+
+    def countries(self) -> DataFrame:
+        return ex.country_domain(self.labelled)
+
+    def years(self, window_years: int = 20) -> DataFrame:
+        return ex.year_bounds(self.labelled, window_years)
+
+    def leaderboard(self, cfg: ExplorerConfig = ExplorerConfig()) -> DataFrame:
+        return leaderboard_from_labelled(self.labelled, cfg)
+
+    def chart(self, cfg: ExplorerConfig = ExplorerConfig()) -> DataFrame:
+        """Bar-chart data of the leaderboard at the configured level."""
+        return ex.chart_series(self.leaderboard(cfg))
+
+    def table(self, cfg: ExplorerConfig = ExplorerConfig()) -> DataFrame:
+        """Table view of the leaderboard at the configured level."""
+        board = self.leaderboard(cfg)
+        if cfg.level == "companies":
+            return ex.report_table(board)
+        return ex.group_report_table(board, {"countries": "country", "sectors": "sector"}[cfg.level])
