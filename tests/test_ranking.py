@@ -67,3 +67,14 @@ def test_number_rows_on_many_rows(spark):
     out = out.sort_values("position")
     assert list(out["position"]) == list(range(1, 5001))
     assert list(out["v"]) == sorted(vals)
+
+
+def test_checkpoint_keeps_a_callers_cache(spark):
+    from valuepanel.session import checkpointed
+
+    df = _frame(spark, [1.0, 2.0]).persist()
+    df.count()
+    out = checkpointed(df)
+    assert out.count() == 2
+    assert df.storageLevel.useMemory or df.storageLevel.useDisk
+    df.unpersist()

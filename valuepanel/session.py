@@ -40,9 +40,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Later actions read the stored rows, so they see exactly the same values even
     if executors are lost and tasks are retried.  The rows are persisted while
     the checkpoint is written, so the plan runs once rather than once for the
-    count and again for the files.
+    count and again for the files; a cache the caller already holds is used
+    and kept.
     """
     shared_dir(df.sparkSession)
+    level = df.storageLevel
+    if level.useMemory or level.useDisk:
+        return df.checkpoint(eager=True)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)
