@@ -39,7 +39,7 @@ from valuepanel.operators.securities import (
 )
 from valuepanel.plans.stage import Extracted
 from valuepanel.session import checkpointed, new_output_path
-from valuepanel.sources.text import read_panel
+from valuepanel.sources.text import read_panel, write_text
 
 
 def screen_monthly(monthly: DataFrame, min_cap: float) -> DataFrame:
@@ -149,8 +149,6 @@ def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
     ranges in file-name order and no single task writes the whole panel.
     ``fmt='csv'`` writes headed text with ``NA`` for missing values.
     """
-    from valuepanel.sources.text import write_text
-
     ordered = panel.select(*schemas.PANEL_COLUMNS).orderBy("gvkey", "year")
     if fmt == "csv":
         write_text(ordered, path)
