@@ -9,7 +9,7 @@ from compare import normalized
 from valuepanel.plans.build import write_panel
 from valuepanel.plans.stage import stage_inputs, write_staged
 from valuepanel.sources.tables import Tables
-from valuepanel.sources.text import read_fx, read_panel, read_securities
+from valuepanel.sources.text import read_fx, read_lookup, read_panel, read_securities
 
 
 def test_staged_feeds_round_trip_as_text(spark, data_dir, out_dir):
@@ -43,3 +43,17 @@ def test_panel_export_is_ordered_headed_text(spark, data_dir, out_dir):
     assert any(",NA," in open(p, encoding="utf-8").read() for p in parts)
     back = read_panel(spark, path)
     assert normalized(back.collect()) == normalized(panel.collect())
+
+
+def test_lookup_text_with_bom_and_quoted_commas(spark, out_dir):
+    # Labels made up for the test.
+    path = os.path.join(out_dir, "countries.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('﻿loc,country\nKOR,"Republic, of Test"\nUSA,Testland\nXX,NA\n')
+    rows = {r.loc: r.country for r in read_lookup(spark, path, "countries").collect()}
+    assert rows == {"KOR": "Republic, of Test", "USA": "Testland", "XX": None}
+    sectors = os.path.join(out_dir, "sectors.csv")
+    with open(sectors, "w", encoding="utf-8") as fh:
+        fh.write('﻿gics4d,sector\n2020,"Commercial  & Professional Services"\n')
+    row = read_lookup(spark, sectors, "sectors").collect()[0]
+    assert (row.gics4d, row.sector) == (2020, "Commercial  & Professional Services")
