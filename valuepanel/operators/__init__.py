@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps of the build and the explorer, grouped by stage."""
