@@ -32,6 +32,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def salt(number: int) -> np.uint64:
+    """The ``number``-th multiple of the mixing constant, in 64 bits."""
+    return np.uint64(number * int(MIX) % 2 ** 64)
+
+
 class WordHashes(dict):
     """Hashes of words, computed on first use; emptied at 400,000 words."""
 
@@ -66,7 +71,7 @@ def signatures(texts: list[np.ndarray], places: int) -> np.ndarray:
             start, end = (0, 1) if level == 0 else (2 ** (level - 1), 2 ** level)
             kinds, n = kinds[n > start], n[n > start]
             owner.append(np.full(len(kinds), i))
-            key.append(mixed(kinds + np.uint64(level + 1) * MIX))
+            key.append(mixed(kinds + salt(level + 1)))
             low.append(np.full(len(kinds), start))
             high.append(np.full(len(kinds), end))
             count.append(n)
@@ -79,7 +84,7 @@ def signatures(texts: list[np.ndarray], places: int) -> np.ndarray:
     time, step = np.zeros(len(owner)), 0
     while len(owner):
         step += 1
-        h = mixed(key + np.uint64(step) * MIX)
+        h = mixed(key + salt(step))
         place = (mixed(h) >> np.uint64(32)).astype(np.int64) % places
         time = time - np.log(((h >> np.uint64(11)).astype(float) + 1) / 2.0 ** 53) / (high - low)
         height = low + (mixed(h + MIX) >> np.uint64(11)).astype(float) / 2.0 ** 53 * (high - low)
