@@ -12,7 +12,6 @@ Modules:
 - :mod:`valuepanel.functions` - column expressions;
 - :mod:`valuepanel.operators` - DataFrame-to-DataFrame steps of build and explorer;
 - :mod:`valuepanel.plans` - end-to-end jobs composed from the operators;
-- :mod:`valuepanel.streaming` - notes on incremental use (the job is batch).
 """
 
 from valuepanel.config import BuildConfig, ExplorerConfig, ExtractConfig

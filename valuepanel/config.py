@@ -62,10 +62,13 @@ class BuildConfig:
     def base_month(self) -> int:
         return self.base_year * 100 + 12
 
-    @property
-    def max_months(self) -> int:
-        """Upper bound on the number of distinct months in the study window."""
-        return (self.last_year - self.first_year + 1) * 12 + 1
+    def extract(self, given: ExtractConfig | None = None) -> ExtractConfig:
+        """The quote dates to extract: ``given``, which must cover the study window, or else just that window."""
+        if given is None:
+            return ExtractConfig(self.window_start, date(self.last_year + 1, 1, 1))
+        if given.start > self.window_start or given.end < self.window_end:
+            raise ValueError(f"extract dates {given.start} to {given.end} do not cover {self.window_start} to {self.window_end}")
+        return given
 
 
 @dataclass(frozen=True)

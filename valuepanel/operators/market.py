@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuepanel.session import checkpointed
+
 
 def market_return(returns: DataFrame) -> DataFrame:
     """Per month: total opening cap, total dollar return and their ratio."""
@@ -22,24 +24,23 @@ def market_table(returns: DataFrame, base_year: int) -> DataFrame:
     """Market return, log index, index, cap index and discount factor for every month.
 
     ``index`` compounds from the first month, so its first value is
-    ``1 + mkttsr``.  ``delta`` rebases to December of ``base_year``; the query
-    fails when that month has no market return.  A missing monthly return makes
+    ``1 + mkttsr``.  ``delta`` rebases to December of ``base_year``; a missing
+    base month raises at once, so nothing is built on it.  A missing monthly return makes
     every later index missing, as a running sum over it would.
     """
     base_month = base_year * 100 + 12
-    m = market_return(returns).withColumn("lmkttsr", F.log1p("mkttsr"))
+    m = checkpointed(market_return(returns)).withColumn("lmkttsr", F.log1p("mkttsr"))
+    if m.where(F.col("month") == base_month).isEmpty():
+        raise ValueError(f"December {base_year} has no market return: choose a base year inside the data")
     order = Window.orderBy("month")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     m = m.withColumns({
         "lmktex": F.when(F.count("lmkttsr").over(upto) == F.count(F.lit(1)).over(upto), F.sum("lmkttsr").over(upto)),
         "mcindex": F.try_divide(F.lead("mcbeg").over(order), F.first("mcbeg").over(whole)),
-        "_has_base": F.max((F.col("month") == base_month).cast("int")).over(whole),
     })
     m = m.withColumn("index", F.exp("lmktex"))
     m = m.withColumn("_base_index", F.max(F.when(F.col("month") == base_month, F.col("index"))).over(whole))
-    delta = F.when(
-        F.col("_has_base") == 1, F.try_divide(F.col("_base_index"), F.col("index"))
-    ).otherwise(F.raise_error(F.lit(f"December {base_year} has no market return: choose a base year inside the data")))
+    delta = F.try_divide(F.col("_base_index"), F.col("index"))
     return m.select("month", "mcbeg", "usdtsr", "mkttsr", "lmkttsr", "lmktex", "index", "mcindex",
                     delta.cast("double").alias("delta"))

@@ -66,8 +66,10 @@ def top_bottom(df: DataFrame, nco: int, value: str = "liva", label: str = "tb")
 
     A rank at most k is the same as a value at least the k-th largest value, so
     only the two cut-offs are needed: each is a distributed top-k of at most
-    ``nco // 2`` values.
+    ``nco // 2`` values.  The rows are stored first: sums of doubles can differ in
+    the last digit from run to run, and a row must meet its own cut-off.
     """
+    df = checkpointed(df)
     k = nco // 2
     v = F.col(value)
     values = df.select(value).where(v.isNotNull())

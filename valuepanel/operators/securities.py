@@ -86,14 +86,14 @@ def exclude_entities(quotes: DataFrame, companies=(), countries=()) -> DataFrame
 
     Each list is either values (a membership test in the scan) or, for long
     lists kept as tables, a one-column DataFrame, which is applied as an anti
-    join; its size is that of the list, so it is broadcast.  A NULL key or
+    join, broadcast only if Spark finds the list small enough.  A NULL key or
     country is never excluded; comparison is exact.
     """
     columns = quotes.columns
     for column, listed in (("gvkey", companies), ("loc", countries)):
         if isinstance(listed, DataFrame):
             keys = listed.select(F.col(listed.columns[0]).alias(column)).where(F.col(column).isNotNull())
-            quotes = quotes.join(F.broadcast(keys), column, "left_anti")
+            quotes = quotes.join(keys, column, "left_anti")
         else:
             quotes = quotes.where(not_listed(column, listed))
     return quotes.select(*columns)

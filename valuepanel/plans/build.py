@@ -32,7 +32,7 @@ from valuepanel.config import BuildConfig
 from valuepanel.operators.checks import require_zero_sum
 from valuepanel.operators.fx import attach_fx, usd_cross_rates
 from valuepanel.operators.market import market_table
-from valuepanel.operators.panel import company_lifetime, company_month_values, company_year
+from valuepanel.operators.panel import company_month_values, company_year
 from valuepanel.operators.returns import attach_month_ordinal, company_month_returns, month_ordinals
 from valuepanel.operators.securities import (
     attach_feed_master, company_attributes, exclude_entities, pick_per_month, usd_quotes,
@@ -154,8 +154,3 @@ def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
         write_text(ordered, path)
     else:
         ordered.write.parquet(path)
-
-
-def lifetime(panel: DataFrame) -> DataFrame:
-    """Company lifetime table of a built panel (see :func:`company_lifetime`)."""
-    return company_lifetime(panel)

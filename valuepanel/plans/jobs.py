@@ -52,13 +52,13 @@ def _extracted(spark: SparkSession, root: str, extract: ExtractConfig = ExtractC
     return extract_inputs(t.na_security, t.global_security, t.na_company, t.global_company, t.fx_daily, extract)
 
 
-def _build(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig = ExtractConfig()):
-    return build_tables(_extracted(spark, root, extract), cfg)
+def _build(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig | None = None):
+    return build_tables(_extracted(spark, root, cfg.extract(extract)), cfg)
 
 
-def _rated(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig = ExtractConfig()) -> DataFrame:
+def _rated(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig | None = None) -> DataFrame:
     """Staged quotes (with master attributes) and their same-day USD rate."""
-    staged = _staged(spark, root, extract)
+    staged = _staged(spark, root, cfg.extract(extract))
     rated = attach_fx(staged.quotes(), cross_rates(staged.fx), cfg.max_broadcast_rate_rows, staged.fx.count())
     return rated.select(*schemas.RATED_COLUMNS)
 
@@ -189,9 +189,9 @@ def company_month_values(spark: SparkSession, root: str, cfg: BuildConfig = Buil
 
 # ---------------------------------------------------------------- panel
 
-def _checked_panel(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig = ExtractConfig(),
+def _checked_panel(spark: SparkSession, root: str, cfg: BuildConfig, extract: ExtractConfig | None = None,
                    out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    return run_build(_extracted(spark, root, extract), cfg, out_path, fmt)
+    return run_build(_extracted(spark, root, cfg.extract(extract)), cfg, out_path, fmt)
 
 
 def build_panel(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig(),

@@ -3,7 +3,9 @@
 Files are read with a header, every column as text, and then cast by column
 name against a fixed schema.  This keeps leading zeros in keys, lets columns
 come in any order, and treats ``NA`` and empty cells as missing.  Writers emit a
-header and ``NA`` for missing values, so a written file reads back unchanged.
+header and ``NA`` for missing values, so a written file reads back unchanged,
+but for the text ``NA`` itself.  Quotes within text are doubled, and text may hold
+line breaks; each file is read by one task.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def read_text_by_name(spark: SparkSession, path: str, schema: T.StructType, *, r
     come back NULL.  Extra file columns are ignored.  Numbers that do not parse
     become NULL; dates accept ``yyyy-MM-dd`` and ``yyyymmdd``.
     """
-    raw = spark.read.csv(path, header=True, nullValue=NULL_TOKEN, inferSchema=False, multiLine=False,
+    raw = spark.read.csv(path, header=True, nullValue=NULL_TOKEN, inferSchema=False, multiLine=True, escape='"',
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     raw = raw.toDF(*[_clean_header(c) for c in raw.columns])
     present = set(raw.columns)
@@ -77,6 +79,7 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     (df.write.mode(mode)
        .option("header", True)
        .option("nullValue", NULL_TOKEN)
+       .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
