@@ -55,3 +55,9 @@ def require_zero_sum(panel: DataFrame, abs_tol: float = 1e-10, rel_tol: float =
     if bad:
         raise DataCheckError(f"value does not sum to zero in years {[(r.year, r.residual) for r in bad]}")
     return res
+
+
+def unequal_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that ``a`` and ``b`` (same columns) do not hold equally often, with ``surplus`` of ``a``."""
+    both = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("_n").alias("surplus")).where("surplus <> 0")

@@ -26,8 +26,10 @@ def usd_cross_rates(fx: DataFrame) -> DataFrame:
 
 
 def attach_fx(quotes: DataFrame, rates: DataFrame, max_broadcast_rows: int = 5_000_000,
-              rate_rows: int | None = None) -> DataFrame:
-    """Inner join of quotes to the same-day rate of their currency (exact date, no fallback).
+              rate_rows: int | None = None, how: str = "inner") -> DataFrame:
+    """Join of quotes to the same-day rate of their currency (exact date, no fallback).
+
+    Quotes without a rate drop, unless ``how`` is ``'left'``.
 
     The rate table grows with currencies times days, not with quotes, so it is
     broadcast after a row count; the quote scan then never shuffles.  A quote
@@ -39,4 +41,4 @@ def attach_fx(quotes: DataFrame, rates: DataFrame, max_broadcast_rows: int = 5_0
     """
     n = rates.count() if rate_rows is None else rate_rows
     side = F.broadcast(rates) if n <= max_broadcast_rows else rates
-    return quotes.join(side, ["curcd", "datadate"], "inner")
+    return quotes.join(side, ["curcd", "datadate"], how)

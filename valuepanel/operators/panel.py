@@ -55,6 +55,23 @@ def company_year(values: DataFrame) -> DataFrame:
     return panel.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PANEL.fields])
 
 
+def cash_decomposition(values: DataFrame) -> DataFrame:
+    """Each company-year's value created (``liva``) split into cash and price.
+
+    ``livac`` is the discounted net payout and ``livap`` the rest.  ``mcadj`` and
+    ``mcadjend`` are the opening cap of the first and the closing cap of the last
+    return month, each discounted by its own month's factor.
+    """
+    m = F.col("month")
+    sums = values.groupBy("gvkey", "year").agg(
+        guarded_sum("liva").alias("liva"),
+        guarded_sum("livac").alias("livac"),
+        F.min_by("mcadj", m).alias("mcadj"),
+        F.max_by(F.col("mcend") * F.col("delta"), m).alias("mcadjend"),
+    )
+    return sums.select("gvkey", "year", "liva", "livac", (F.col("liva") - F.col("livac")).alias("livap"), "mcadj", "mcadjend")
+
+
 LIFETIME_COLUMNS = ("gvkey", "conm", "loc", "gsubind", "liva", "ler", "mcbeg", "mcend", "begin", "end", "nmo",
                     "er", "cumliva", "rank")
 

@@ -142,20 +142,28 @@ def usd_quotes(rated: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
 _VALUED = ("prc", "mcend", "month", "year")
 
 
-def peak_market_cap(quotes: DataFrame) -> DataFrame:
-    """Largest ``mcend`` per company over all its issues and feeds; NULL if any is missing."""
-    return quotes.groupBy("gvkey").agg(guarded_max("mcend").alias("mc"))
+def peak_market_cap(quotes: DataFrame, attributes: DataFrame, exclude_countries=()) -> DataFrame:
+    """Largest ``mcend`` per company over all its issues and feeds; NULL if any is missing.
+
+    ``quotes`` are cleaned quotes without master attributes.  They are reduced to
+    one row per feed and company before ``attributes`` (see
+    :func:`company_attributes`) are attached and the country exclusion applies.
+    """
+    per_feed = quotes.groupBy("feed", "gvkey").agg(guarded_max("mcend").alias("mc"))
+    kept = exclude_entities(attach_feed_master(per_feed, attributes), (), exclude_countries)
+    return kept.groupBy("gvkey").agg(guarded_max("mc").alias("mc"))
 
 
-def size_screen(quotes: DataFrame, min_cap: float = 0.1) -> DataFrame:
-    """All quotes of companies whose peak market cap is at least ``min_cap`` (inclusive).
+def size_screen(quotes: DataFrame, attributes: DataFrame, min_cap: float = 0.1, exclude_countries=()) -> DataFrame:
+    """All quotes of companies whose peak market cap is at least ``min_cap`` (inclusive), with their master attributes.
 
-    A semi join against one row per qualifying company.  Adaptive execution
-    turns it into a broadcast join when the qualifying set is small, and splits
-    busy companies' partitions when it is not.
+    The quotes meet one table, the attributes of the qualifying companies.  No
+    step on the company key follows, so adaptive execution can split a busy
+    company's partition.
     """
-    qualifying = peak_market_cap(quotes).where(F.col("mc") >= min_cap).select("gvkey")
-    return quotes.join(qualifying, "gvkey", "left_semi").select(*quotes.columns)
+    qualifying = peak_market_cap(quotes, attributes, exclude_countries).where(F.col("mc") >= min_cap).select("gvkey")
+    screened = attach_feed_master(quotes, attributes.join(qualifying, "gvkey", "left_semi"))
+    return exclude_entities(screened, (), exclude_countries)
 
 
 # Order that decides which quote represents a company-month: lowest issue key

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from valuepanel import schemas
 from valuepanel.config import BuildConfig, ExplorerConfig, ExtractConfig
 from valuepanel.functions.columns import display_name
-from valuepanel.operators import explore as ex
+from valuepanel.operators import compare, explore as ex
+from valuepanel.operators.attrition import quote_attrition as attrition
 from valuepanel.operators.checks import check_master_keys as master_key_violations
-from valuepanel.operators.checks import require_empty, zero_sum_residuals
+from valuepanel.operators.checks import require_empty, unequal_rows, zero_sum_residuals
 from valuepanel.operators.fx import attach_fx, usd_cross_rates as cross_rates
-from valuepanel.operators.panel import VALUE_COLUMNS, company_lifetime as lifetime_table
+from valuepanel.operators.panel import VALUE_COLUMNS, cash_decomposition, company_lifetime as lifetime_table
 from valuepanel.operators.panel import lifetime_leaders as leaders
 from valuepanel.operators.ranking import top_bottom as cut_top_bottom
 from valuepanel.operators.returns import RETURN_COLUMNS
@@ -37,7 +38,7 @@ from valuepanel.session import new_output_path
 from valuepanel.sources.extract import extract_companies as company_columns
 from valuepanel.sources.extract import extract_global, extract_na, extract_panel_subset as panel_subset
 from valuepanel.sources.tables import Tables
-from valuepanel.sources.text import read_fx, read_panel, read_securities
+from valuepanel.sources.text import NULL_TOKEN, read_fx, read_panel, read_securities
 
 
 # ---------------------------------------------------------------- inputs
@@ -106,12 +107,25 @@ def stage_inputs(spark: SparkSession, root: str, extract: ExtractConfig = Extrac
         back = Staged(read_securities(spark, paths["na_security"], "na"),
                       read_securities(spark, paths["global_security"], "global"),
                       read_fx(spark, paths["fx"]))
+        require_empty(unequal_rows(_as_read(staged.fx), back.fx), "exchange rates changed on their way through text")
     else:
         back = Staged(spark.read.parquet(paths["na_security"]), spark.read.parquet(paths["global_security"]),
                       spark.read.parquet(paths["fx"]))
     return back.quotes()
 
 
+def _as_read(fx: DataFrame) -> DataFrame:
+    """Exchange rates as text returns them: the text that marks a missing value comes back missing."""
+    text = [f.name for f in schemas.FX.fields if f.dataType.typeName() == "string"]
+    return fx.select(*[F.nullif(F.col(c), F.lit(NULL_TOKEN)).alias(c) if c in text else F.col(c) for c in schemas.FX.fieldNames()])
+
+
+def staged_text_round_trip(spark: SparkSession, root: str, extract: ExtractConfig = ExtractConfig(),
+                           out_dir: str | None = None) -> DataFrame:
+    """The staged quotes written as headed text and read back; raises if the exchange rates come back changed."""
+    return stage_inputs(spark, root, extract, out_dir, fmt="csv")
+
+
 # ---------------------------------------------------------------- quotes
 
 def usd_cross_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -146,12 +160,24 @@ def usd_quotes(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig())
 
 def peak_market_cap(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Each company's peak USD market cap over its cleaned quotes."""
-    return sec.peak_market_cap(sec.usd_quotes(_rated(spark, root, cfg), cfg))
+    tables = _build(spark, root, cfg)
+    return sec.peak_market_cap(tables.usd, sec.company_attributes(tables.inputs.masters), cfg.exclude_countries)
 
 
 def size_screen(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Cleaned quotes of companies whose peak cap reaches the minimum size."""
-    return sec.size_screen(sec.usd_quotes(_rated(spark, root, cfg), cfg), cfg.min_cap)
+    tables = _build(spark, root, cfg)
+    attributes = sec.company_attributes(tables.inputs.masters)
+    return sec.size_screen(tables.usd, attributes, cfg.min_cap, cfg.exclude_countries).select(*schemas.USD_COLUMNS)
+
+
+def quote_attrition(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig(),
+                    extract: ExtractConfig = ExtractConfig()) -> DataFrame:
+    """How many extracted quotes the build used, by feed and year, and which rule dropped the others."""
+    tables = _build(spark, root, cfg, extract)
+    inputs = tables.inputs
+    return attrition(inputs.quotes, sec.company_attributes(inputs.masters), cross_rates(inputs.fx), inputs.fx.count(),
+                     tables.monthly, tables.returns, cfg)
 
 
 def one_issue_per_month(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
@@ -200,6 +226,22 @@ def build_panel(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()
     return _checked_panel(spark, root, cfg, out_path=out_path or new_output_path(spark, "panel"), fmt=fmt)
 
 
+def panel_cash_decomposition(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
+    """Each company-year's value created, split into discounted payouts and price gains."""
+    return cash_decomposition(_build(spark, root, cfg).values)
+
+
+def panel_replication(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
+    """The panel built from the raw feeds next to the published one."""
+    return compare.panel_replication(_checked_panel(spark, root, cfg), Tables(spark, root).published_panel)
+
+
+def exclusion_effect(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
+    """Every company's lifetime value with and without the excluded companies and countries."""
+    whole = replace(cfg, exclude_companies=(), exclude_countries=())
+    return compare.exclusion_effect(_checked_panel(spark, root, cfg), _checked_panel(spark, root, whole))
+
+
 def zero_sum_check(spark: SparkSession, root: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Per-year residual of the built panel's value; raises when any year fails."""
     panel = _checked_panel(spark, root, cfg)
@@ -344,11 +386,12 @@ def _level(explorer: ExplorerConfig, level: str) -> ExplorerConfig:
 __all__ = [
     "build_panel", "chart_series", "check_master_keys", "company_lifetime", "company_month_returns",
     "company_month_values", "company_totals", "country_domain", "country_table", "country_totals", "display_names",
-    "exclude_entities", "export_panel", "extract_companies", "extract_global_securities",
+    "exclude_entities", "exclusion_effect", "export_panel", "extract_companies", "extract_global_securities",
     "extract_na_securities", "extract_panel_subset", "labelled_panel", "leaderboard_companies",
     "leaderboard_countries", "leaderboard_from_feeds", "leaderboard_sectors", "leaderboard_table",
     "lifetime_leaders", "market_table", "merge_by_name", "month_ordinals", "one_issue_per_month",
-    "peak_market_cap", "quotes_with_rates", "return_check", "search_names", "sector_domain",
-    "sector_table", "sector_totals", "size_screen", "slice_panel", "stage_inputs", "study_window", "top_bottom",
+    "panel_cash_decomposition", "panel_replication", "peak_market_cap", "quote_attrition", "quotes_with_rates", "return_check", "search_names", "sector_domain",
+    "sector_table", "sector_totals", "size_screen", "slice_panel", "stage_inputs", "staged_text_round_trip",
+    "study_window", "top_bottom",
     "usd_cross_rates", "usd_quotes", "valid_quotes", "year_bounds", "zero_sum_check",
 ]

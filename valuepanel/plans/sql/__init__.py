@@ -14,7 +14,8 @@ BUILD_QUERIES = (
     "stage_inputs", "quotes_with_rates", "exclude_entities", "valid_quotes", "study_window", "usd_quotes",
     "peak_market_cap", "size_screen", "one_issue_per_month", "month_ordinals", "company_month_returns",
     "return_check", "market_table", "company_month_values", "build_panel", "zero_sum_check",
-    "company_lifetime", "lifetime_leaders",
+    "company_lifetime", "lifetime_leaders", "panel_cash_decomposition", "staged_text_round_trip",
+    "panel_replication", "quote_attrition",
 )
 EXPLORER_QUERIES = (
     "labelled_panel", "slice_panel", "company_totals", "country_totals", "sector_totals", "merge_by_name",
@@ -35,6 +36,11 @@ def _text(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement that states what query ``name`` returns."""
     final = _text(name)
+    if name == "exclusion_effect":
+        default = _text("build_chain") + "\nSELECT * FROM lifetime_sums"
+        excluded = "SELECT * FROM rated\n    WHERE"
+        whole = default.replace(excluded, "SELECT * FROM rated\n    WHERE true OR", 1)
+        return final.replace("DEFAULT_LIFETIME", default).replace("WHOLE_LIFETIME", whole)
     if name in BUILD_QUERIES:
         return _text("build_chain") + "\n" + final
     if name in EXPLORER_QUERIES:
@@ -48,5 +54,5 @@ def reference_sql(name: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
-    names = BUILD_QUERIES + EXPLORER_QUERIES + FEED_EXPLORER_QUERIES + STANDALONE_QUERIES
+    names = ("exclusion_effect",) + BUILD_QUERIES + EXPLORER_QUERIES + FEED_EXPLORER_QUERIES + STANDALONE_QUERIES
     return {n: reference_sql(n) for n in names}
