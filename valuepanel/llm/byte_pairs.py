@@ -14,7 +14,7 @@ import hashlib
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,21 +72,26 @@ def merged(word: Column, ranks: dict[bytes, int]) -> Column:
     def rank(piece: Column) -> Column:
         return F.try_element_at(F.get(table, (F.crc32(piece.cast("binary")) % SLOTS).cast("int")), piece)
 
-    def joined(parts: Column, ranked: Column) -> Column:
-        at = F.array_position(ranked, F.array_min(ranked)).cast("int")
-        pair = F.array(F.concat(F.get(parts, at - 1), F.get(parts, at)))
-        return F.when(F.array_min(ranked).isNull(), parts).otherwise(
-            F.concat(F.slice(parts, F.lit(1), at - 1), pair, F.slice(parts, at + 2, F.size(parts))))
+    def joined(parts: Column, ranked: Column, at: Column, pair: Column) -> Column:
+        """Pieces and ranks with ``pair`` at place ``at``; only the ranks beside it are looked up."""
+        before = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), pair)))).otherwise(F.array().cast("array<int>"))
+        after = F.array(rank(F.concat(pair, F.get(parts, at + 1))))
+        return F.struct(F.concat(F.slice(parts, F.lit(1), at - 1), F.array(pair), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
+                        F.concat(F.slice(ranked, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(ranked, at + 2, F.size(ranked))).alias("ranked"))
+
+    def let(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.get(F.transform(F.array(value), use), F.lit(0))
 
     def step(state: Column, _: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), F.size(state["parts"]) - 1), lambda i: rank(F.concat(F.get(state["parts"], i - 1), F.get(state["parts"], i))))
-        after = F.get(F.transform(F.array(pairs), lambda ranked: joined(state["parts"], ranked)), F.lit(0))
-        parts = F.when(state["done"] | (F.size(state["parts"]) < 2), state["parts"]).otherwise(after)
-        return F.get(F.transform(F.array(parts), lambda p: F.struct(p.alias("parts"), (F.size(p) == F.size(state["parts"])).alias("done"))), F.lit(0))
+        parts, ranked = state["parts"], state["ranked"]
+        place = F.array_position(ranked, F.array_min(ranked)).cast("int")
+        return let(place, lambda at: F.when(at.isNull(), state).otherwise(
+            let(F.concat(F.get(parts, at - 1), F.get(parts, at)), lambda pair: joined(parts, ranked, at, pair))))
 
     digits = F.hex(word)
     pieces = F.transform(F.sequence(F.lit(0), F.octet_length(word) - 1), lambda i: F.substring(digits, i * 2 + 1, F.lit(2)))
-    start = F.struct(pieces.alias("parts"), F.lit(False).alias("done"))
+    # each piece's rank together with the next one; the last has none
+    start = let(pieces, lambda p: F.struct(p.alias("parts"), F.transform(p, lambda x, i: rank(F.concat(x, F.get(p, i + 1)))).alias("ranked")))
     return F.aggregate(pieces, start, step, lambda s: F.transform(s["parts"], rank))
 
 
