@@ -96,6 +96,14 @@ def test_near_copies_are_grouped(spark, odd):
     assert left == [1, 2, 3, 4, 7, 8, 20, 99]
 
 
+def test_copies_are_found_among_texts_of_one_template(spark):
+    template = " ".join(f"form{i}" for i in range(150))
+    rows = [(2 * pair + i, " ".join([template, *(f"case{pair}x{k}" for k in range(7)), *(f"own{pair}x{i}x{k}" for k in range(18))]))
+            for pair in range(1000) for i in (0, 1)]  # 0.81 alike in a pair, 0.74 otherwise
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_classifiers_separate_held_out_texts(spark, odd):
     rng = np.random.default_rng(5)
     rows = []

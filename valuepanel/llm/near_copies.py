@@ -6,6 +6,10 @@ onto the signature's places; a point counts if it lies below the run's count in
 the text, and each place keeps its earliest point.  Two texts agree in a place
 with a probability equal to their weighted Jaccard similarity.  Bands of places
 bring likely copies together, and each pair is verified on the whole multisets.
+
+Where many texts meet without being one group, as those of one template do, a
+second search covers all their pairs: similar texts share one of their rarest
+shingles, so only texts that do are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from valuepanel.llm.storage import stored
 
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
+SLOTS = 2 ** 20  # in which shingles are counted to tell rare ones
+BLOCK = 4_096  # texts that share a shingle are compared in blocks of about this size
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -130,12 +136,82 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / max(np.maximum(x, y).sum(), 1))
 
 
+def members(runs: np.ndarray) -> np.ndarray:
+    """Numbers for a sorted multiset's members; each repetition of a run has its own."""
+    repeated = np.arange(len(runs)) - np.searchsorted(runs, runs)
+    return mixed(runs.astype(np.uint64) + (repeated.astype(np.uint64) << np.uint64(32)) + MIX)
+
+
+def sharing_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of ``texts`` (``id, component, runs``) of two components; none that reaches ``similarity`` is left out.
+
+    All texts order their shingles alike, rare ones first.  If the first one that
+    two texts share stands too late in either, too few follow for the similarity.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for runs in batch.column(0):
+                n += np.bincount((members(np.frombuffer(runs.as_py(), np.uint32)) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n[slots])], ["slot", "n"])
+
+    crowd = np.ones(SLOTS, np.int64)
+    for slot, n in texts.select("runs").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
+        crowd[slot] = n
+    shared = texts.sparkSession.sparkContext.broadcast(crowd)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crowd = shared.value
+        for batch in batches:
+            columns = [[] for _ in names]
+            for i, runs in enumerate(batch.column(2)):
+                found = members(np.frombuffer(runs.as_py(), np.uint32))
+                size, n = len(found), crowd[(found % np.uint64(SLOTS)).astype(np.int64)]
+                order = np.lexsort((found, n))[:int(size - size * similarity + 1e-6) + 1]
+                for column, x in zip(columns, (np.full(len(order), i), np.full(len(order), size), size - np.arange(len(order)),
+                                               found[order].view(np.int64), -(-n[order] // BLOCK))):
+                    column.append(x)
+            if columns[0]:
+                at, *rest = (np.concatenate(c) for c in columns)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), *map(pa.array, rest)],
+                                                 ["id", "component", *names[1:]])
+
+    names = ["at", "size", "left", "shingle", "blocks"]
+    rare = stored(texts.select("id", "component", "runs").mapInArrow(rarest, "id long, component long, size long, left long, shingle long, blocks long"), "rare-shingles")
+    need = similarity / (1 + similarity)  # the share of both sizes that similar texts have in common
+    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    short = rare.where(F.col("left") >= F.col("size") * 2 * need - 1e-6).select("shingle", own.alias("block"), other.alias("block2"), *[F.col(c).alias(f"{c}1") for c in ("id", "component", "size", "left")])
+    long = rare.select("shingle", other.alias("block"), own.alias("block2"), *[F.col(c).alias(f"{c}2") for c in ("id", "component", "size", "left")])
+    return (short.join(long, ["shingle", "block", "block2"])
+            .where("component1 <> component2 and (size1 < size2 or size1 = size2 and id1 < id2)")
+            .where(F.least("left1", "left2") >= (F.col("size1") + F.col("size2")) * need - 1e-6)
+            .select(F.least("id1", "id2").alias("a"), F.greatest("id1", "id2").alias("b")).distinct())
+
+
+def verified(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose texts, by their ``id, runs``, reach ``similarity``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [overlap(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32)) >= similarity - 1e-12
+                    for x, y in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
+
+    return (pairs.join(runs.toDF("a", "x"), "a").join(runs.toDF("b", "y"), "b").select("a", "b", "x", "y")
+            .where(F.octet_length("x").between(F.octet_length("y") * similarity - 1, F.octet_length("y") / similarity + 1))
+            .mapInArrow(verify, "a long, b long"))
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, bands: int = 32, rows: int = 5) -> DataFrame:
     """``doc_id, component_id, kept`` for every row: groups of texts linked by a similarity of ``similarity`` or more.
 
-    Texts with equal shingles are compared once.  In each band's bucket, whatever
-    its size, every text is compared with two others chosen by a hash that differs
-    from band to band, so the work grows with the number of texts, not of pairs.
+    Texts with equal shingles are compared once.  In each band's bucket, every text
+    is first compared with two others chosen by a hash that differs from band to
+    band, which joins most groups and covers buckets of up to three texts.  Texts
+    of larger buckets that are not one group by then are searched for all pairs
+    between groups.
     Null texts and texts without a word link with nothing; so do rows without an
     id.  ``component_id`` is the group's smallest id, and ``kept`` marks its rows.
     """
@@ -145,21 +221,18 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, bands:
     unique = texts.join(groups.where("doc_id = id").select("doc_id").distinct(), "doc_id", "left_semi")
     entries = unique.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")).distinct()
     order = F.xxhash64("id", "band")
-    ends = entries.groupBy("band").agg(F.min_by("id", order).alias("first"), F.max_by("id", order).alias("last")).where("first <> last")
-    pairs = stored(entries.join(ends, "band").select("id", F.explode(F.array("first", "last")).alias("other")).where("id <> other")
-                   .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "pairs")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = [overlap(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32)) >= similarity - 1e-12
-                    for x, y in zip(batch.column(2), batch.column(3))]
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
-
-    runs = unique.dropDuplicates(["doc_id"]).select("doc_id", "runs")
-    links = (pairs.join(runs.toDF("a", "x"), "a").join(runs.toDF("b", "y"), "b").select("a", "b", "x", "y")
-             .where(F.octet_length("x").between(F.octet_length("y") * similarity - 1, F.octet_length("y") / similarity + 1))
-             .mapInArrow(verify, "a long, b long"))
-    linked = connected_components(links.unionByName(groups.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a <> b")))
+    ends = entries.groupBy("band").agg(F.min_by("id", order).alias("first"), F.max_by("id", order).alias("last"), F.count("*").alias("n")).where("n > 1")
+    met = stored(entries.join(ends, "band"), "buckets")
+    pairs = (met.select("id", F.explode(F.array("first", "last")).alias("other")).where("id <> other")
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    runs = unique.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "runs")
+    linked = connected_components(verified(pairs, runs, similarity).unionByName(groups.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a <> b")))
+    placed = met.where("n > 3").select("band", "id").join(linked, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = stored(placed.join(mixed_buckets, "band").select("id", "component").distinct().join(runs, "id"), "texts-to-search")
+    if not left.isEmpty():
+        more = verified(sharing_rare_shingles(left, similarity), left.select("id", "runs"), similarity)
+        linked = connected_components(more.unionByName(linked.toDF("a", "b")))
     component = F.coalesce("component", "doc_id")
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
