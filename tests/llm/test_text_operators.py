@@ -14,7 +14,7 @@ from valuepanel.llm.near_copies import near_copies, overlap, signatures, without
 from valuepanel.llm.packing import pack_documents
 from valuepanel.llm.quality import score_quality
 from valuepanel.llm.secrets import find_secrets, redact
-from valuepanel.llm.suffix_tree_lm import score_texts
+from valuepanel.llm.suffix_tree_lm import learn_spelling, score_texts
 from valuepanel.llm.toxicity import score_toxicity
 
 #: Odd texts: null, empty, blank, other scripts, repeated, one very long word, and a credential made up for the test.
@@ -68,6 +68,23 @@ def test_base_score_of_the_suffix_tree(odd):
     assert all(r.n_tokens == len((dict(ODD)[r.doc_id] or "").encode().split()) + 1 for r in rows)
 
 
+def test_unseen_words_score_by_their_spelling(spark):
+    prose = ["the singer sang a long song", "a ringing bell rang and the king sang along", "the thing is singing"]
+    new = ["ranging", "zqxjkvwq"]  # the second is junk made up for the test
+    docs = spark.createDataFrame([*enumerate(prose * 5), (100, "song"), *enumerate(new, 101)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, "doc_id >= 100").collect()}
+    assert score[100] > score[101] > score[102] + 3
+
+
+def test_spellings_share_one_probability(spark):
+    words = [b"", b"ab", b"abba", b"b"]
+    spelling, unseen = learn_spelling(spark.createDataFrame([(w,) for w in words], "word binary"))
+    start = 10 ** spelling.log10([bytes([i]) for i in range(256) if i != 32])
+    assert 0 < start.sum() + 10 ** spelling.log10([b""])[0] < 1
+    assert unseen == pytest.approx(1 - (10 ** spelling.log10(words)).sum())
+    assert spelling.log10([b"abba", b"ab"]) == pytest.approx([spelling.log10([w])[0] for w in (b"abba", b"ab")])
+
+
 def test_secrets_match_a_plain_search(odd):
     rows = {r.doc_id: r.secrets for r in find_secrets(odd).collect()}
     text = dict(ODD)[8]
