@@ -40,8 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces with their places in sequences of 4096 tokens."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token pieces with their ids and places in sequences of 4096 tokens."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

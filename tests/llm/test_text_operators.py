@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import pack_sequences
 from valuepanel.llm.byte_pairs import decode, encode, read_ranks
 from valuepanel.llm.near_copies import near_copies, overlap, signatures, without_copies
 from valuepanel.llm.packing import pack_documents
@@ -52,6 +53,11 @@ def test_packing_has_no_gaps_and_keeps_ids(odd, tokenizers):
         assert found == wanted * (len(found) // len(wanted))
 
 
+def test_last_stage_returns_token_ids(spark, odd, tokenizers):
+    rows = pack_sequences(spark, odd, "").collect()
+    assert len(rows) >= len(ODD) and all(len(r.ids) == r.length for r in rows)
+
+
 def test_byte_pairs_match_the_library_and_decode(odd, tokenizers):
     import tiktoken
 
