@@ -57,3 +57,17 @@ def test_lookup_text_with_bom_and_quoted_commas(spark, out_dir):
         fh.write('﻿gics4d,sector\n2020,"Commercial  & Professional Services"\n')
     row = read_lookup(spark, sectors, "sectors").collect()[0]
     assert (row.gics4d, row.sector) == (2020, "Commercial  & Professional Services")
+
+
+def test_a_large_file_without_line_breaks_in_text_is_split(spark, out_dir):
+    path = os.path.join(out_dir, "countries.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("loc,country\n" + "".join(f"C{i},Country {i}\n" for i in range(5000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        whole, split = read_lookup(spark, path, "countries"), read_lookup(spark, path, "countries", multiline=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(whole.collect()) == sorted(split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -5,7 +5,8 @@ name against a fixed schema.  This keeps leading zeros in keys, lets columns
 come in any order, and treats ``NA`` and empty cells as missing.  Writers emit a
 header and ``NA`` for missing values, so a written file reads back unchanged,
 but for the text ``NA`` itself.  Quotes within text are doubled, and text may hold
-line breaks; each file is read by one task.
+line breaks, so each file is read by one task.  ``multiline=False`` lets several
+tasks share a file whose text is known to hold no line breaks.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ def _clean_header(name: str) -> str:
     return name.lstrip("﻿").strip()
 
 
-def read_text_by_name(spark: SparkSession, path: str, schema: T.StructType, *, required: bool = True) -> DataFrame:
+def read_text_by_name(spark: SparkSession, path: str, schema: T.StructType, *, required: bool = True,
+                      multiline: bool = True) -> DataFrame:
     """Read a headed CSV file or folder and bind its columns to ``schema`` by name.
 
     Columns of ``schema`` missing from the file raise when ``required``, else they
     come back NULL.  Extra file columns are ignored.  Numbers that do not parse
     become NULL; dates accept ``yyyy-MM-dd`` and ``yyyymmdd``.
     """
-    raw = spark.read.csv(path, header=True, nullValue=NULL_TOKEN, inferSchema=False, multiLine=True, escape='"',
+    raw = spark.read.csv(path, header=True, nullValue=NULL_TOKEN, inferSchema=False, multiLine=multiline, escape='"',
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     raw = raw.toDF(*[_clean_header(c) for c in raw.columns])
     present = set(raw.columns)
@@ -50,28 +52,28 @@ def read_text_by_name(spark: SparkSession, path: str, schema: T.StructType, *, r
     return raw.select(*out)
 
 
-def read_securities(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def read_securities(spark: SparkSession, path: str, feed: str, *, multiline: bool = True) -> DataFrame:
     """Load a staged quote file of feed ``'na'`` or ``'global'`` with its native column names."""
     schema = {"na": schemas.STAGED_NA, "global": schemas.STAGED_GLOBAL}[feed]
-    return read_text_by_name(spark, path, schema)
+    return read_text_by_name(spark, path, schema, multiline=multiline)
 
 
-def read_fx(spark: SparkSession, path: str) -> DataFrame:
+def read_fx(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Load daily exchange rates; the rate-type code stays text."""
-    return read_text_by_name(spark, path, schemas.FX, required=False)
+    return read_text_by_name(spark, path, schemas.FX, required=False, multiline=multiline)
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
+def read_panel(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Load a company-year panel written as text (or Parquet, by extension)."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(*schemas.PANEL_COLUMNS)
-    return read_text_by_name(spark, path, schemas.PANEL)
+    return read_text_by_name(spark, path, schemas.PANEL, multiline=multiline)
 
 
-def read_lookup(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_lookup(spark: SparkSession, path: str, kind: str, *, multiline: bool = True) -> DataFrame:
     """Load the sector (``kind='sectors'``) or country (``kind='countries'``) labels."""
     schema = {"sectors": schemas.SECTORS, "countries": schemas.COUNTRIES}[kind]
-    return read_text_by_name(spark, path, schema)
+    return read_text_by_name(spark, path, schema, multiline=multiline)
 
 
 def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
