@@ -16,7 +16,7 @@ from valuepanel.llm.packing import pack_documents
 from valuepanel.llm.quality import score_quality
 from valuepanel.llm.secrets import find_secrets, redact
 from valuepanel.llm.suffix_tree_lm import learn_spelling, score_texts
-from valuepanel.llm.toxicity import score_toxicity
+from valuepanel.llm.toxicity import ToxicWords, score_toxicity
 
 #: Odd texts: null, empty, blank, other scripts, repeated, one very long word, and a credential made up for the test.
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "naïve Übung 東京 🙂  two  spaces\r\n"), (4, "naïve Übung 東京 🙂  two  spaces\r\n"),
@@ -142,3 +142,10 @@ def test_classifiers_separate_held_out_texts(spark, odd):
     none = labels.limit(0)
     assert score_toxicity(odd, none).count() == score_quality(odd, none).count() == len(ODD)
     assert score_toxicity(odd.limit(0), none).count() == score_quality(odd.limit(0), none).count() == 0
+
+
+def test_words_late_in_clean_texts_count_against_toxicity():
+    toxic = [f"text {i} has a badword in it" for i in range(40)]  # made up for the test
+    clean = [" ".join([*(f"plain{k}" for k in range(200)), "badwater", str(i)]) for i in range(40)]
+    field = ToxicWords(toxic + clean, [1] * 40 + [0] * 40)
+    assert field.weights.get("badwater", 0) < 0 < field.weights["badword"]

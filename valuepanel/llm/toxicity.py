@@ -23,6 +23,7 @@ from valuepanel.llm.labelled import labelled_sample
 WORD = re.compile(r"\w+")
 CHAIN = 32  # words in a chain
 START = 4  # letters of a word's beginning
+AT_ONCE = 2_000  # chains that fitting holds in full at a time
 
 
 def chains(values: np.ndarray, fill: float) -> np.ndarray:
@@ -35,24 +36,21 @@ def chains(values: np.ndarray, fill: float) -> np.ndarray:
 
 def marginals(emission: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability that each word of each chain is toxic, and of each pair of neighbouring states summed over all chains."""
-    n, length = emission.shape
-    score = np.exp(np.stack([np.zeros_like(emission), np.clip(emission, -30, 30)], axis=2))
-    score /= score.sum(axis=2, keepdims=True)
-    step = np.exp(follow)
-    ahead, behind = np.empty((length, n, 2)), np.ones((length, n, 2))
-    ahead[0] = score[:, 0]
-    for t in range(1, length):
-        ahead[t] = ahead[t - 1] @ step * score[:, t]
-        ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
+    odds = np.exp(np.clip(emission.T, -30, 30), order="C")
+    (s00, s01), (s10, s11) = np.exp(follow)
+    ahead, behind = odds.copy(), np.ones_like(odds)  # toxic to not toxic, by the words up to here and after it
+    for t in range(1, len(odds)):
+        ahead[t] *= (s01 + s11 * ahead[t - 1]) / (s00 + s10 * ahead[t - 1])
     pairs = np.zeros((2, 2))
-    for t in range(length - 1, 0, -1):
-        weighted = behind[t] * score[:, t]
-        both = ahead[t - 1][:, :, None] * step * weighted[:, None, :]
-        pairs += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        behind[t - 1] = weighted @ step.T
-        behind[t - 1] /= behind[t - 1].sum(axis=1, keepdims=True)
+    for t in range(len(odds) - 1, 0, -1):
+        before, after = ahead[t - 1], odds[t] * behind[t]
+        stay, turn = s00 + s01 * after, s10 + s11 * after
+        behind[t - 1] = turn / stay
+        share = 1 / (stay + before * turn)
+        toxic = before * share
+        pairs += [[s00 * share.sum(), s01 * (share @ after)], [s10 * toxic.sum(), s11 * (toxic @ after)]]
     both = ahead * behind
-    return (both[:, :, 1] / both.sum(axis=2)).T, pairs
+    return (both / (1 + both)).T, pairs
 
 
 def telling(toxic: list[set[str]], clean: list[set[str]], least: float = 12.0) -> set[str]:
@@ -88,30 +86,34 @@ class ToxicWords:
                 continue
             tag = np.array([v == 1 and (w in marks or beginning(w) in marks) for w in ws], float)
             pair = np.array([[number.setdefault(f, len(number)) for f in (w, beginning(w))] for w in ws])
-            tag = chains(tag, 0.0)
-            keep = tag.any(axis=1)
-            keep[:4] = True
-            ids.append(np.stack([chains(pair[:, i], -1)[keep] for i in (0, 1)], axis=2))
-            tags.append(tag[keep])
+            ids.append(np.stack([chains(pair[:, i], -1) for i in (0, 1)], axis=2).astype(np.int32))
+            tags.append(chains(tag, 0.0).astype(np.int8))
         self.weights: dict[str, float] = {}
         self.bias, self.follow, self.slope, self.shift = -6.0, np.zeros((2, 2)), 1.0, 0.0
         if not marks:  # nothing to tell apart: the share of toxic documents
             self.slope, self.shift = 0.0, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 10)))
             return
-        x, t = np.concatenate(ids).astype(int), np.concatenate(tags)
-        real = x[:, :, 0] >= 0
+        x, t = np.concatenate(ids), np.concatenate(tags)
+        toxic = max(int(t.sum()), 1)
         w = np.zeros(len(number) + 1)
         total = np.full(len(w), 1e-6)
         followed = np.zeros((2, 2))
-        np.add.at(followed, (t[:, :-1].astype(int), t[:, 1:].astype(int)), 1)
+        np.add.at(followed, (t[:, :-1], t[:, 1:]), 1)
         for _ in range(steps):
-            p, pairs = marginals(np.where(real, w[x].sum(axis=2) + self.bias, -30.0), self.follow)
-            miss = np.where(real, t - p, 0.0)
-            slope = np.bincount(x[:, :, 0].ravel() % len(w), miss.ravel(), len(w)) + np.bincount(x[:, :, 1].ravel() % len(w), miss.ravel(), len(w)) - 0.02 * w
+            slope, pairs, missed = -0.02 * w, np.zeros((2, 2)), 0.0
+            for at in range(0, len(x), AT_ONCE):
+                part = x[at:at + AT_ONCE]
+                real = part[:, :, 0] >= 0
+                p, both = marginals(np.where(real, w[part[:, :, 0]] + w[part[:, :, 1]] + self.bias, -30.0), self.follow)
+                miss = np.where(real, t[at:at + AT_ONCE] - p, 0.0)
+                for i in (0, 1):
+                    slope += np.bincount(part[:, :, i][real], miss[real], len(w))
+                pairs += both
+                missed += float(miss.sum())
             total += slope * slope
             w += 0.5 * slope / np.sqrt(total)
-            self.bias += 0.5 * float(np.clip(miss.sum() / max(t.sum(), 1), -1, 1))
-            self.follow += 0.5 * np.clip((followed - pairs) / max(t.sum(), 1), -1, 1)
+            self.bias += 0.5 * float(np.clip(missed / toxic, -1, 1))
+            self.follow += 0.5 * np.clip((followed - pairs) / toxic, -1, 1)
         self.weights = {f: float(w[i]) for f, i in number.items() if abs(w[i]) > 1e-3}
         top = np.array([self.top(ws) for ws in words])
         for _ in range(500):
