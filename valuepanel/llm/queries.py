@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuepanel.llm.byte_pairs import round_trip
+from valuepanel.llm.fill_middle import fill_in_middle, framed, text_digests
+from valuepanel.llm.mixing import mix_sources
 from valuepanel.llm.near_copies import near_copies
 from valuepanel.llm.near_vectors import link_vectors
 from valuepanel.llm.packing import pack_documents
+from valuepanel.llm.phrases import collocations
 from valuepanel.llm.quality import score_quality
 from valuepanel.llm.secrets import secret_digest
+from valuepanel.llm.storage import stored
 from valuepanel.llm.suffix_tree_lm import score_texts
 from valuepanel.llm.top_products import top_products
 from valuepanel.llm.toxicity import score_toxicity
@@ -87,3 +91,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def best_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     return top_products(table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def sticky_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together far more often than apart."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with its middle moved to the end, as digests of it and of the text restored from it."""
+    frames = stored(framed(table(spark, folder, "documents")), "text-frames")
+    return text_digests(fill_in_middle(frames))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mix of all sources by weight takes each document."""
+    return mix_sources(table(spark, folder, "documents"))
