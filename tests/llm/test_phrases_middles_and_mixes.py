@@ -12,7 +12,7 @@ import pytest
 
 from valuepanel.llm.fill_middle import cut_frames, draws, fill_in_middle, filled_texts, framed, text_digests
 from valuepanel.llm.mixing import mix_sources, settle, source_targets
-from valuepanel.llm.phrases import PhraseTrie, collocations, phrase_runs
+from valuepanel.llm.phrases import PhraseTrie, collocations, frequent_phrases
 
 SCHEMA = "doc_id long, text string, lang string, source string, n string, copies int, first string"
 
@@ -60,15 +60,8 @@ def test_collocations_of_an_empty_table(docs):
 
 
 def test_spilled_runs_add_up(docs):
-    source = docs.selectExpr("coalesce(lang, 'und') lang", "cast(text as binary) text").coalesce(1)
-
-    def sums(most):
-        total = Counter()
-        for r in phrase_runs(source, most).collect():
-            total[r.lang, r.first, r.second, r.third] += r["count"]
-        return total
-
-    assert sums(10) == sums(1_500_000)
+    one = docs.coalesce(1)
+    assert sorted(map(str, frequent_phrases(one, 3, most=10).collect())) == sorted(map(str, frequent_phrases(one, 3).collect()))
 
 
 def test_trie_bursts_and_leaves_in_sorted_runs():

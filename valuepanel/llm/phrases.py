@@ -2,28 +2,37 @@
 
 Each task counts its phrases of one to three words in a trie over word numbers whose
 leaves are hash tables.  A table that grows too large bursts into one table for each
-next word.  When the trie holds too many phrases, its largest subtrees leave as sorted
-runs of phrases with their counts.  Spark deals the runs out by the first two words
-and adds up equal phrases, so however often a phrase occurs, a task sends it at most
-once for each run.  Only phrases that reach the minimum count go on to the scores,
-which exact decimals compute.
+next word.  When the trie holds too many phrases, its largest subtrees leave whole, as
+sorted runs of phrases with their counts.  The runs are cut by a hash of each phrase's
+first two words, compressed and dealt out, and the task that gets a set of prefixes
+merges its runs.  However often a phrase occurs, a run holds it once.  Only phrases that
+reach the minimum count go on to the scores, which exact decimals compute.
+
+``spark.sql.shuffle.partitions`` is the number of prefix sets; the distinct phrases of one
+must fit in a Python worker, at about 30 bytes each.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuepanel.llm.storage import stored
 
 BITS = 21  # of a word's number: a trie knows up to two million words
+MASK = (1 << BITS) - 1
 AT_ONCE = 500_000  # words counted together
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PIECES = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
+MERGE_AT = 4_000_000  # phrases of runs that wait to be merged
+RUNS = "part int, lang string, words binary, phrases binary"
 COUNTS = "lang string, first binary, second binary, third binary, count long"
 
 
@@ -122,47 +131,47 @@ class Counter:
             self.trie.add(ids[ids > 0] << 2 * BITS, np.ones(1, np.int64))
 
 
-def phrase_runs(docs: DataFrame, most: int = 1_500_000) -> DataFrame:
-    """Counts of phrases from each task of ``docs`` (``lang``, ``text`` as binary), as sorted runs.
+def packed_run(codes: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray) -> tuple[bytes, bytes]:
+    """A run's words, and its phrases as places among them with their counts, both compressed."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    ids = np.stack([codes >> 2 * BITS, codes >> BITS & MASK, codes & MASK])
+    used, places = np.unique(ids, return_inverse=True)  # 0, no word, need not occur
+    places = places.reshape(3, -1) + int(used[0] != 0)
+    words = b" ".join(vocabulary[used[used > 0]].tolist())
+    return pack(words), pack(counts.astype("<i8").tobytes() + places.astype("<i4").tobytes())
 
-    A row without words holds the number of all words.  ``most`` bounds the phrases that a
+
+def phrase_runs(docs: DataFrame, parts: int, most: int = 1_500_000) -> DataFrame:
+    """Counts of phrases from each task of ``docs`` (``lang``, ``text`` as binary), as packed runs for ``parts`` sets of prefixes.
+
+    A phrase without words holds the number of all words.  ``most`` bounds the phrases that a
     task keeps; beyond it half of them leave.
     """
-    schema = pa.schema([("lang", pa.string()), ("first", pa.binary()), ("second", pa.binary()), ("third", pa.binary()), ("count", pa.int64())])
-    mask = (1 << BITS) - 1
+    schema = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("words", pa.binary()), ("phrases", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, Counter] = {}
 
         def sent(lang: str, keep: int) -> Iterator[pa.RecordBatch]:
             counter = counters[lang]
-            vocabulary, runs, size = None, [], 0
-
-            def batch() -> pa.RecordBatch:
-                codes, counts = (np.concatenate(x) for x in zip(*runs))
-                words = [vocabulary.take(pa.array(codes >> shift & mask)) for shift in (2 * BITS, BITS, 0)]
-                return pa.RecordBatch.from_arrays([pa.array([lang] * len(codes)), *words, pa.array(counts)], schema=schema)
-
-            for codes, counts in counter.trie.spill(keep):
-                if vocabulary is None:
-                    vocabulary = pa.array([None, *list(counter.numbers)[1:]], pa.binary())
-                runs.append((codes, counts))
-                size += len(codes)
-                if size > 100_000:
-                    yield batch()
-                    runs, size = [], 0
-            if runs:
-                yield batch()
-            if counter.words:
-                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((lang, None, None, None, counter.words), schema)], schema=schema)
-                counter.words = 0
+            runs = [*counter.trie.spill(keep), (np.zeros(1, np.int64), np.array([counter.words]))]
+            counter.words = 0
+            codes, counts = (np.concatenate(x) for x in zip(*runs))
+            vocabulary = np.array(list(counter.numbers), object)
+            digests = np.array([0, *map(zlib.crc32, vocabulary[1:])], np.int64)
+            part = (digests[codes >> 2 * BITS] * 31 + digests[codes >> BITS & MASK]) % parts
+            order = np.lexsort((codes, part))
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            rows = [(i, lang, *packed_run(codes[order[a:b]], counts[order[a:b]], vocabulary))
+                    for i, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
         def counted(lang: str) -> Iterator[pa.RecordBatch]:
             counters[lang].count()
             while sum(c.trie.size for c in counters.values()) > most:
                 largest = max(counters, key=lambda x: counters[x].trie.size)
                 yield from sent(largest, counters[largest].trie.size // 2)
-            if len(counters[lang].numbers) > mask - 2 * AT_ONCE:
+            if len(counters[lang].numbers) > MASK - 2 * AT_ONCE:
                 yield from sent(lang, 0)
                 counters[lang].restart()
 
@@ -176,19 +185,66 @@ def phrase_runs(docs: DataFrame, most: int = 1_500_000) -> DataFrame:
             yield from counted(lang)
             yield from sent(lang, 0)
 
-    return docs.mapInArrow(run, COUNTS)
+    return docs.mapInArrow(run, RUNS)
+
+
+class MergedRuns:
+    """Sums of one language's phrases over runs that share a set of prefixes."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.runs: list[pa.Table] = []
+        self.waiting = 0
+
+    def add(self, words: bytes, phrases: bytes) -> None:
+        plain, numbers = zstandard.ZstdDecompressor().decompress, self.numbers
+        known = np.array([-1, *[numbers.setdefault(w, len(numbers)) for w in plain(words).split()]], np.int32)
+        data = plain(phrases)
+        counts = np.frombuffer(data, "<i8", len(data) // 20)
+        ids = np.frombuffer(data, "<i4", offset=8 * len(counts)).reshape(3, -1)
+        self.runs.append(pa.table([*(known[x] for x in ids), counts], names=["first", "second", "third", "count"]))
+        self.waiting += len(counts)
+        if self.waiting > MERGE_AT:
+            self.merge()
+
+    def merge(self) -> pa.Table:
+        keys = ["first", "second", "third"]
+        sums = pa.concat_tables(self.runs).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+        self.runs, self.waiting = [sums.rename_columns([*keys, "count"])], 0
+        return self.runs[0]
+
+    def frequent(self, lang: str, least: int) -> Iterator[pa.RecordBatch]:
+        table = self.merge()
+        table = table.filter(pc.or_(pc.greater_equal(table["count"], least), pc.less(table["first"], 0)))
+        words = pa.array([*self.numbers, None], pa.binary())
+        for batch in table.to_batches(100_000):
+            named = [words.take(pa.array(np.where(ids < 0, len(words) - 1, ids))) for ids in (c.to_numpy() for c in batch.columns[:3])]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * batch.num_rows, pa.string()), *named, batch.column(3)],
+                                             ["lang", "first", "second", "third", "count"])
+
+
+def merged_runs(runs: DataFrame, parts: int, least: int) -> DataFrame:
+    """Phrases that reach ``least`` over all runs; the count of all words always stays."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[str, MergedRuns] = {}
+        for batch in batches:
+            for i, lang in enumerate(batch.column(0).to_pylist()):
+                merged.setdefault(lang, MergedRuns()).add(batch.column(1)[i].as_py(), batch.column(2)[i].as_py())
+        for lang in list(merged):
+            yield from merged.pop(lang).frequent(lang, least)
+
+    return runs.repartitionById(parts, "part").select("lang", "words", "phrases").mapInArrow(run, COUNTS)
 
 
-def frequent_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 10, most: int = 1_500_000) -> DataFrame:
     """``lang, first, second, third, count`` of phrases that occur at least ``least`` times.
 
     Words are text, null where a phrase is shorter; the row without words counts all of
     the language's words.  A null language is ``und``; a null text has no words.
     """
     source = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    merged = (phrase_runs(source).repartition("lang", "first", "second")
-              .groupBy("lang", "first", "second", "third").agg(F.sum("count").alias("count"))
-              .where((F.col("count") >= least) | F.col("first").isNull()))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = merged_runs(phrase_runs(source, parts, most), parts, least)
     return merged.select("lang", *[F.col(c).cast("string").alias(c) for c in ("first", "second", "third")], "count")
 
 
