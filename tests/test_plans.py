@@ -51,12 +51,14 @@ def test_quotes_shuffle_once_after_combining(build):
     assert all(k in (["feed", "gvkey", "month"], ["gvkey"]) for k in keys), keys
 
 
-def test_company_year_rollup_reuses_company_partitioning(build):
+def test_returns_are_computed_once(build):
     plan = _plan(build.panel)
-    keys = _exchange_keys(plan)
-    assert all(k in (["gvkey"], ["month"]) for k in keys), keys
-    # The quote scan runs once: every consumer reads the checkpointed company-months.
+    # Market and values read the stored returns: no lag and no scan runs again, and
+    # company-months are summed within each task before their only shuffle.
     assert "Scan parquet" not in plan and "Scan ExistingRDD" in plan
+    assert "prev" not in plan and "lag(" not in plan
+    assert _exchange_keys(plan) == [["gvkey", "year"]]
+    assert plan.index("partial_sum(liva") < plan.index("Arguments: hashpartitioning(gvkey")
 
 
 def test_windows_over_company_rows_are_partitioned(build):

@@ -33,27 +33,29 @@ def require_empty(violations: DataFrame, what: str, show: int = 5) -> None:
         raise DataCheckError(f"{what}: {[r.asDict() for r in rows]}")
 
 
-def zero_sum_residuals(panel: DataFrame, abs_tol: float = 1e-10, rel_tol: float = 1e-12) -> DataFrame:
-    """Per year: the sum of ``liva`` and whether it is zero within tolerance.
+def zero_sum_residuals(panel: DataFrame, abs_tol: float = 1e-10, rel_tol: float = 1e-12,
+                       by: tuple[str, ...] = ()) -> DataFrame:
+    """Per year, within each market that ``by`` tells apart: the sum of ``liva`` and whether it is zero within tolerance.
 
     The market is the sample, so value created against it sums to zero in
     every year.  Distributed sums add in any order, so the tolerance grows with
     the sum of absolute values; a NULL residual fails.
     """
-    by_year = panel.groupBy("year").agg(
+    by_year = panel.groupBy(*by, "year").agg(
         F.when(F.count("liva") == F.count(F.lit(1)), F.sum("liva")).alias("residual"),
         F.sum(F.abs("liva")).alias("_abs"),
     )
     ok = F.coalesce(F.abs(F.col("residual")) <= F.lit(abs_tol) + F.lit(rel_tol) * F.col("_abs"), F.lit(False))
-    return by_year.select(F.col("year").cast("int"), F.col("residual").cast("double"), ok.alias("ok"))
+    return by_year.select(*by, F.col("year").cast("int"), F.col("residual").cast("double"), ok.alias("ok"))
 
 
-def require_zero_sum(panel: DataFrame, abs_tol: float = 1e-10, rel_tol: float = 1e-12) -> DataFrame:
-    """Run the zero-sum check (one row per year reaches the driver) and raise on any failure."""
-    res = zero_sum_residuals(panel, abs_tol, rel_tol)
-    bad = [r for r in res.collect() if not r.ok]
+def require_zero_sum(panel: DataFrame, abs_tol: float = 1e-10, rel_tol: float = 1e-12,
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """Run the zero-sum check and raise on any failure; only failed years reach the driver."""
+    res = zero_sum_residuals(panel, abs_tol, rel_tol, by)
+    bad = res.where(~F.col("ok")).limit(100).collect()
     if bad:
-        raise DataCheckError(f"value does not sum to zero in years {[(r.year, r.residual) for r in bad]}")
+        raise DataCheckError(f"value does not sum to zero in years {[tuple(r)[:-1] for r in bad]}")
     return res
 
 

@@ -45,3 +45,16 @@ def exclusion_effect(default: DataFrame, whole: DataFrame) -> DataFrame:
     both = totals(default, "liva", "_default").join(totals(whole, "liva_all", "_whole"), "gvkey", "full")
     labels = F.coalesce("_whole", "_default")
     return both.select("gvkey", labels["conm"].alias("conm"), labels["loc"].alias("loc"), "liva", "liva_all")
+
+
+def panel_changes(stored: DataFrame, updated: DataFrame) -> DataFrame:
+    """Every company-year of either panel: the updated values next to the stored ``old_`` ones.
+
+    ``status`` is ``both``, ``new`` (only in the updated panel) or ``gone`` (only in the stored one).
+    """
+    keys = ["gvkey", "year"]
+    old = stored.select(*keys, *[F.col(c).alias(f"old_{c}") for c in ("liva", "ler", "nmo")], F.lit(True).alias("_old"))
+    both = updated.withColumn("_new", F.lit(True)).join(old, keys, "full")
+    status = F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "gone").otherwise("both")
+    values = [c for c in updated.columns if c not in keys]
+    return both.select(*keys, status.alias("status"), *values, "old_liva", "old_ler", "old_nmo")

@@ -132,16 +132,17 @@ def sector_totals(totals: DataFrame) -> DataFrame:
     return group_totals(totals, "sector")
 
 
-def merge_by_name(totals: DataFrame, n: int = 30) -> DataFrame:
+def merge_by_name(totals: DataFrame, n: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
     """Merge companies whose display names coincide.
 
     Value is summed; ``first`` comes from the lowest key and name, ``last``,
     country and sector from the highest key, so ``first`` may exceed ``last``.
-    Companies without a name form one row with a NULL name.
+    Companies without a name form one row with a NULL name.  Rows that differ
+    in a column of ``by`` stay apart.
     """
     k = F.col("gvkey")
     return (totals.withColumn("name", display_name("conm", n))
-                  .groupBy("name").agg(
+                  .groupBy(*by, "name").agg(
                       F.max_by("conm", k).alias("conm"),
                       guarded_sum("liva").alias("liva"),
                       F.min_by("first", k).alias("first"),

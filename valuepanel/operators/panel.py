@@ -10,16 +10,17 @@ from valuepanel.functions.columns import annualized_excess_return, guarded_sum
 from valuepanel.operators.ranking import number_rows
 
 
-def company_month_values(returns: DataFrame, market: DataFrame) -> DataFrame:
+def company_month_values(returns: DataFrame, market: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Excess return in discounted dollars for each company-month, with its cash decomposition.
 
     ``liva = (tsr - mkttsr) * mcbeg * delta`` and ``ler = ln(1 + tsr) - ln(1 + mkttsr)``.
     ``cf = (1 + tsr) * mcbeg - mcend`` is the implied net payout (negative for
     share issuance); ``livac`` and ``mcadj`` are it and the opening cap discounted.
-    The market holds one row per month of the study window, so it is broadcast.
+    Company-months without a market return or discount factor drop.  The market holds one row per
+    month of the study window (for each market that ``by`` tells apart), so it is broadcast.
     """
-    mk = market.select("month", "mkttsr", "delta")
-    df = returns.join(F.broadcast(mk), "month", "inner")
+    mk = market.select(*by, "month", "mkttsr", "delta").where(F.col("mkttsr").isNotNull() & F.col("delta").isNotNull())
+    df = returns.join(F.broadcast(mk), [*by, "month"], "inner")
     tsr, mkt, mcbeg, delta = F.col("tsr"), F.col("mkttsr"), F.col("mcbeg"), F.col("delta")
     cf = (1 + tsr) * mcbeg - F.col("mcend")
     return df.withColumns({
@@ -35,24 +36,23 @@ VALUE_COLUMNS = ("gvkey", "iid", "month", "year", "conm", "loc", "gsubind", "prc
                  "usdtsr", "mkttsr", "delta", "ler", "liva", "cf", "livac", "mcadj")
 
 
-def company_year(values: DataFrame) -> DataFrame:
+def company_year(values: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Roll company-months up to the company-year panel.
 
     Sums of ``liva`` and ``ler``; ``mcbeg`` of the first and ``mcend``, name,
     country and industry of the last return month (NULLs kept); ``nmo`` months.
+    The columns of ``by`` lead.
     """
     m = F.col("month")
-    panel = values.groupBy("gvkey", "year").agg(
-        F.max_by("conm", m).alias("conm"),
-        F.max_by("loc", m).alias("loc"),
-        F.max_by("gsubind", m).alias("gsubind"),
+    panel = values.groupBy(*by, "gvkey", "year").agg(
+        *[F.max_by(c, m).alias(c) for c in ("conm", "loc", "gsubind") if c not in by],
         guarded_sum("liva").alias("liva"),
         guarded_sum("ler").alias("ler"),
         F.min_by("mcbeg", m).alias("mcbeg"),
         F.max_by("mcend", m).alias("mcend"),
         F.count(F.lit(1)).cast("bigint").alias("nmo"),
     )
-    return panel.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PANEL.fields])
+    return panel.select(*by, *[F.col(f.name).cast(f.dataType) for f in schemas.PANEL.fields if f.name not in by])
 
 
 def cash_decomposition(values: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ The input has one row per company and month.  Returns are formed between
 consecutive observed months of the same issue; "consecutive" counts only months
 that occur somewhere in the sample, so a month missing for everyone is bridged
 while a company's own gap, or a change of issue, loses that return.
+
+``by`` names columns that split the sample into markets of their own, such as the
+headquarters country; each then has its own observed months.
 """
 
 from __future__ import annotations
@@ -12,23 +15,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def month_ordinals(monthly: DataFrame) -> DataFrame:
+def month_ordinals(monthly: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Number the observed months from 0 in calendar order.
 
     The distinct months are aggregated first (map-side), so the numbering
     window sees one row per month - at most the length of the study window in
     months, however many quotes there are.
     """
-    months = monthly.select("month").distinct()
-    return months.select("month", (F.row_number().over(Window.orderBy("month")) - 1).cast("int").alias("monthno"))
+    months = monthly.select(*by, "month").distinct()
+    order = Window.partitionBy(*by).orderBy("month")
+    return months.select(*by, "month", (F.row_number().over(order) - 1).cast("int").alias("monthno"))
 
 
-def attach_month_ordinal(monthly: DataFrame, ordinals: DataFrame) -> DataFrame:
+def attach_month_ordinal(monthly: DataFrame, ordinals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Inner join to the month numbering; the numbering is bounded by the study window."""
-    return monthly.join(F.broadcast(ordinals), "month", "inner")
+    return monthly.join(F.broadcast(ordinals), [*by, "month"], "inner")
 
 
-def company_month_returns(monthly: DataFrame) -> DataFrame:
+def company_month_returns(monthly: DataFrame, by: tuple[str, ...] = (), bridged: bool = False) -> DataFrame:
     """USD total return and opening market cap between consecutive months of one issue.
 
     ``v = prc * trf / ajex`` adjusts for splits and reinvested payouts;
@@ -39,10 +43,13 @@ def company_month_returns(monthly: DataFrame) -> DataFrame:
     The window is partitioned by company alone and ordered by issue, then
     month; a lagged row counts only when it belongs to the same issue.  This
     equals a window per company and issue, and its partitioning by company
-    also serves the company-year roll-up that follows, without another
-    shuffle.  Each company holds at most one row per month.
+    can serve later steps by company.  Each company holds at most one row per
+    month.
+
+    ``bridged`` keeps returns across missing months too, with the earlier month's number
+    as ``prev_no``.
     """
-    issue = Window.partitionBy("gvkey").orderBy("iid", "month")
+    issue = Window.partitionBy(*by, "gvkey").orderBy("iid", "month")
     same_issue = F.lag("iid").over(issue) == F.col("iid")
     v = F.try_divide(F.col("prc") * F.col("trf"), F.col("ajex"))
     w = F.try_divide(F.col("prcc") * F.col("trf"), F.col("ajex"))
@@ -57,8 +64,10 @@ def company_month_returns(monthly: DataFrame) -> DataFrame:
         "tsr": F.try_divide(F.col("_v"), F.col("_prev_v")) - 1,
         "local_tsr": F.try_divide(F.col("_w"), F.col("_prev_w")) - 1,
     })
-    df = df.where((F.col("monthno") == F.col("_prev_no") + 1) & F.col("tsr").isNotNull() & F.col("mcbeg").isNotNull())
-    return df.withColumn("usdtsr", F.col("tsr") * F.col("mcbeg")).drop("_v", "_w", "_prev_no", "_prev_v", "_prev_w")
+    follows = F.col("_prev_no").isNotNull() if bridged else F.col("monthno") == F.col("_prev_no") + 1
+    df = df.where(follows & F.col("tsr").isNotNull() & F.col("mcbeg").isNotNull())
+    df = df.withColumnRenamed("_prev_no", "prev_no") if bridged else df.drop("_prev_no")
+    return df.withColumn("usdtsr", F.col("tsr") * F.col("mcbeg")).drop("_v", "_w", "_prev_v", "_prev_w")
 
 
 RETURN_COLUMNS = ("gvkey", "iid", "month", "year", "conm", "loc", "gsubind", "prc", "mcbeg", "mcend", "tsr", "usdtsr")

@@ -12,7 +12,9 @@ Physical shape of the build, for a quote scan of any size:
    attributes per company; the choice across feeds and the size screen then
    run within that partitioning.  The screened company-months are
    checkpointed, as three later stages read them.
-4. The lagged returns shuffle the company-months by company; the company-year
+4. The lagged returns shuffle the company-months by company and are
+   checkpointed with the columns that later stages need, so that the market and
+   the values read them instead of computing them again; the company-year
    roll-up reuses that partitioning.
 5. The observed months and the market are aggregated to one row per month
    and broadcast back; they are bounded by the study window.
@@ -33,7 +35,7 @@ from valuepanel.operators.checks import require_zero_sum
 from valuepanel.operators.fx import attach_fx, usd_cross_rates
 from valuepanel.operators.market import market_table
 from valuepanel.operators.panel import company_month_values, company_year
-from valuepanel.operators.returns import attach_month_ordinal, company_month_returns, month_ordinals
+from valuepanel.operators.returns import RETURN_COLUMNS, attach_month_ordinal, company_month_returns, month_ordinals
 from valuepanel.operators.securities import (
     attach_feed_master, company_attributes, exclude_entities, pick_per_month, usd_quotes,
 )
@@ -42,19 +44,19 @@ from valuepanel.session import checkpointed, new_output_path
 from valuepanel.sources.text import read_panel, write_text
 
 
-def screen_monthly(monthly: DataFrame, min_cap: float) -> DataFrame:
-    """Keep company-months of companies whose peak cap reaches ``min_cap``.
+def screen_monthly(monthly: DataFrame, min_cap: float, by: tuple[str, ...] = ()) -> DataFrame:
+    """Keep company-months of companies whose peak cap, added as ``peak``, reaches ``min_cap``.
 
     The peak over all quotes equals the peak over the company-months' maxima
     (NULL if any quote lacked a cap), so the screen runs on one row per
     company-month within the company partitioning rather than on raw quotes.
     """
-    company = Window.partitionBy("gvkey")
+    company = Window.partitionBy(*by, "gvkey")
     complete = F.min(F.col("_mc_complete").cast("int")).over(company) == 1
     peak = F.when(complete, F.max("_mc_max").over(company))
-    return (monthly.withColumn("_peak", peak)
-                   .where(F.col("_peak") >= F.lit(min_cap))
-                   .drop("_peak", "_mc_max", "_mc_complete"))
+    return (monthly.withColumn("peak", peak)
+                   .where(F.col("peak") >= F.lit(min_cap))
+                   .drop("_mc_max", "_mc_complete"))
 
 
 class BuildTables:
@@ -65,10 +67,14 @@ class BuildTables:
     checkpointed to the shared folder when first used, so the quote scan, the
     rate join and the deduplication run once, retried tasks read the stored
     rows, and no cached table outlives the build.
+
+    ``by`` names master attributes that split the quotes into markets of their own
+    (``('loc',)``: one for each headquarters country), all built in one pass; quotes
+    without one of them are left out.
     """
 
-    def __init__(self, inputs: Extracted, cfg: BuildConfig = BuildConfig()) -> None:
-        self.inputs, self.cfg = inputs, cfg
+    def __init__(self, inputs: Extracted, cfg: BuildConfig = BuildConfig(), by: tuple[str, ...] = ()) -> None:
+        self.inputs, self.cfg, self.by = inputs, cfg, by
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -82,12 +88,14 @@ class BuildTables:
         return usd_quotes(self.rated, replace(self.cfg, exclude_countries=()))
 
     def company_months(self) -> DataFrame:
-        """Screened company-months as a lazy plan over the quote scan."""
+        """Screened company-months, with each company's peak cap, as a lazy plan over the quote scan."""
         per_feed = pick_per_month(self.usd, ("feed", "gvkey"), with_peak=True).repartition("gvkey")
         attached = attach_feed_master(per_feed, company_attributes(self.inputs.masters))
         attached = exclude_entities(attached, (), self.cfg.exclude_countries)
-        monthly = screen_monthly(pick_per_month(attached, ("gvkey",), with_peak=True), self.cfg.min_cap)
-        return monthly.select(*schemas.USD_COLUMNS)
+        if self.by:
+            attached = attached.dropna(subset=list(self.by))
+        monthly = screen_monthly(pick_per_month(attached, (*self.by, "gvkey"), with_peak=True), self.cfg.min_cap, self.by)
+        return monthly.select(*schemas.USD_COLUMNS, "peak")
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -95,32 +103,33 @@ class BuildTables:
 
     @cached_property
     def ordinals(self) -> DataFrame:
-        return month_ordinals(self.monthly)
+        return month_ordinals(self.monthly, self.by)
 
     @cached_property
     def returns(self) -> DataFrame:
-        return company_month_returns(attach_month_ordinal(self.monthly, self.ordinals))
+        returns = company_month_returns(attach_month_ordinal(self.monthly, self.ordinals, self.by), self.by)
+        return checkpointed(returns.select(*RETURN_COLUMNS, "feed", "trt1m", "local_tsr"))
 
     @cached_property
     def market(self) -> DataFrame:
-        return market_table(self.returns, self.cfg.base_year)
+        return market_table(self.returns, self.cfg.base_year, self.by)
 
     @cached_property
     def values(self) -> DataFrame:
-        return company_month_values(self.returns, self.market)
+        return company_month_values(self.returns, self.market, self.by)
 
     @cached_property
     def panel(self) -> DataFrame:
-        return company_year(self.values)
+        return company_year(self.values, self.by)
 
 
-def build_tables(inputs: Extracted, cfg: BuildConfig = BuildConfig()) -> BuildTables:
+def build_tables(inputs: Extracted, cfg: BuildConfig = BuildConfig(), by: tuple[str, ...] = ()) -> BuildTables:
     """All build stages over the extracted quotes, masters and rates."""
-    return BuildTables(inputs, cfg)
+    return BuildTables(inputs, cfg, by)
 
 
 def run_build(inputs: Extracted, cfg: BuildConfig = BuildConfig(),
-              out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
+              out_path: str | None = None, fmt: str = "parquet", by: tuple[str, ...] = ()) -> DataFrame:
     """Build, check and write the panel; returns the written panel read back.
 
     The panel is computed once (persisted), checked to sum to zero in every
@@ -128,28 +137,34 @@ def run_build(inputs: Extracted, cfg: BuildConfig = BuildConfig(),
     year, to ``out_path`` or to a fresh folder under the shared folder.  The
     returned table reads the written files, so later queries start from them.
     """
-    spark = inputs.quotes.sparkSession
-    tables = build_tables(inputs, cfg)
-    panel = tables.panel.persist(StorageLevel.MEMORY_AND_DISK)
+    return checked_panel(build_tables(inputs, cfg, by).panel, cfg, out_path, fmt, by)
+
+
+def checked_panel(panel: DataFrame, cfg: BuildConfig = BuildConfig(), out_path: str | None = None,
+                  fmt: str = "parquet", by: tuple[str, ...] = ()) -> DataFrame:
+    """The written panel read back; raises before writing if value does not sum to zero in a year."""
+    spark = panel.sparkSession
+    panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        require_zero_sum(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol)
+        require_zero_sum(panel, cfg.zero_sum_abs_tol, cfg.zero_sum_rel_tol, by)
         path = out_path or new_output_path(spark, "panel")
-        write_panel(panel, path, fmt)
+        write_panel(panel, path, fmt, by)
     finally:
         panel.unpersist()
     if fmt == "csv":
         return read_panel(spark, path)
-    return spark.read.parquet(path).select(*schemas.PANEL_COLUMNS)
+    return spark.read.parquet(path).select(*panel.columns)
 
 
-def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write the panel's ten columns ordered by ``gvkey`` and ``year``.
+def write_panel(panel: DataFrame, path: str, fmt: str = "parquet", by: tuple[str, ...] = ()) -> None:
+    """Write the panel's ten columns ordered by ``gvkey`` and ``year``, within the columns of ``by``.
 
     The sort range-partitions the rows, so part files hold consecutive key
     ranges in file-name order and no single task writes the whole panel.
     ``fmt='csv'`` writes headed text with ``NA`` for missing values.
     """
-    ordered = panel.select(*schemas.PANEL_COLUMNS).orderBy("gvkey", "year")
+    columns = [*by, *(c for c in schemas.PANEL_COLUMNS if c not in by)]
+    ordered = panel.select(*columns).orderBy(*by, "gvkey", "year")
     if fmt == "csv":
         write_text(ordered, path)
     else:

@@ -106,7 +106,7 @@ mkt_sums AS (
 ),
 mkt_run AS (
     SELECT *,
-           CASE WHEN count(lmkttsr) OVER run = count(*) OVER run THEN sum(lmkttsr) OVER run END AS lmktex,
+           sum(lmkttsr) OVER run AS lmktex,
            lead(mcbeg) OVER (ORDER BY month)
              / NULLIF(first_value(mcbeg) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS mcindex
     FROM (SELECT *, ln(1 + mkttsr) AS lmkttsr FROM mkt_sums)
@@ -126,6 +126,7 @@ vals AS (
            ((1 + r.tsr) * r.mcbeg - r.mcend) * m.delta AS livac,
            r.mcbeg * m.delta AS mcadj
     FROM returns r JOIN market m ON r.month = m.month
+    WHERE m.mkttsr IS NOT NULL AND m.delta IS NOT NULL
 ),
 panel AS (
     SELECT gvkey, year,
