@@ -19,14 +19,19 @@ from valuepanel.llm.storage import stored
 from valuepanel.llm.toxicity import score_toxicity
 
 
+def rows_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the whole row in ``row``, so that no column can clash with a score."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity below one half."""
-    return score_toxicity(docs, table(spark, folder, "labels")).where(F.col("toxicity.score") < 0.5).drop("toxicity")
+    return score_toxicity(rows_aside(docs), table(spark, folder, "labels")).where(F.col("toxicity.score") < 0.5).select("row.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a quality of 0.3 or more."""
-    return score_quality(docs, table(spark, folder, "labels")).where("quality_score >= 0.3").drop("quality_score")
+    return score_quality(rows_aside(docs), table(spark, folder, "labels")).where("quality_score >= 0.3").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

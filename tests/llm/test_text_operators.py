@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
@@ -9,14 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import pack_sequences
+from corpus_pipeline import drop_poor, drop_toxic, pack_sequences, run
+from valuepanel.llm import toxicity
 from valuepanel.llm.byte_pairs import decode, encode, read_ranks
 from valuepanel.llm.near_copies import near_copies, overlap, signatures, without_copies
 from valuepanel.llm.packing import pack_documents
 from valuepanel.llm.quality import score_quality
 from valuepanel.llm.secrets import find_secrets, redact
 from valuepanel.llm.suffix_tree_lm import learn_spelling, score_texts
-from valuepanel.llm.toxicity import ToxicWords, score_toxicity
+from valuepanel.llm.toxicity import CLEAN, WORD, Rows, ToxicWords, features, marginals, score_toxicity
 
 #: Odd texts: null, empty, blank, other scripts, repeated, one very long word, and a credential made up for the test.
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "naïve Übung 東京 🙂  two  spaces\r\n"), (4, "naïve Übung 東京 🙂  two  spaces\r\n"),
@@ -144,8 +146,58 @@ def test_classifiers_separate_held_out_texts(spark, odd):
     assert score_toxicity(odd.limit(0), none).count() == score_quality(odd.limit(0), none).count() == 0
 
 
+def hashed(text: str) -> np.ndarray:
+    return features(WORD.findall(text))
+
+
 def test_words_late_in_clean_texts_count_against_toxicity():
     toxic = [f"text {i} has a badword in it" for i in range(40)]  # made up for the test
     clean = [" ".join([*(f"plain{k}" for k in range(200)), "badwater", str(i)]) for i in range(40)]
-    field = ToxicWords(toxic + clean, [1] * 40 + [0] * 40)
-    assert field.weights.get("badwater", 0) < 0 < field.weights["badword"]
+    field = ToxicWords([hashed(t) for t in toxic + clean], [1] * 40 + [0] * 40)
+    bad, water = (int(hashed(w)[0, 0]) for w in ("badword", "badwater"))
+    assert field.weights.get(water, 0) < 0 < field.weights[bad]
+
+
+def test_marginals_equal_a_sum_over_all_tag_paths(monkeypatch):
+    monkeypatch.setattr(toxicity, "ROW", 3)
+    rng = np.random.default_rng(2)
+    sizes, follow = np.array([7, 0, 1, 3]), rng.normal(size=(2, 2))
+    odds = rng.normal(size=sizes.sum())
+    rows = Rows(sizes)
+    found = marginals(rows.filled(odds, CLEAN), rows, follow)[0].ravel()[rows.words]
+    wanted = []
+    for own in np.split(odds, np.cumsum(sizes)[:-1]):
+        total, toxic = 0.0, np.zeros(len(own))
+        for path in itertools.product((0, 1), repeat=len(own)):
+            tags = np.array(path, int)
+            weight = np.exp((tags * own).sum() + follow[[0, *path], [*path, 0]].sum())
+            total, toxic = total + weight, toxic + weight * tags
+        wanted += (toxic / total).tolist()
+    assert found == pytest.approx(wanted, abs=1e-9)
+
+
+def test_toxic_spans_are_places_in_the_original_text(spark):
+    """A letter that grows in lower case comes first, and the marked words lie across the end of a row."""
+    marked = [(i, " ".join(["İİzmir", *["plain"] * (i % 40), "Badword", "it", "is"]), 1) for i in range(60)]  # made up for the test
+    docs = spark.createDataFrame([*marked, *((100 + i, f"İİzmir plain it is {i}", 0) for i in range(60))], "doc_id long, text string, toxic int")
+    for r in score_toxicity(docs, docs.select("doc_id", "toxic")).collect():
+        assert [r.text[s.start:s.end] for s in r.toxicity.spans] == ["Badword"] * r.toxic
+
+
+def test_the_pipeline_runs_on_odd_rows(spark, odd, tokenizers, out_dir):
+    words = [f"word{i}" for i in range(60)]
+    more = [(100 + i, " ".join([*words[i % 7:], f"own{i}" * (i % 3)]), "y") for i in range(40)]
+    docs = odd.unionByName(spark.createDataFrame(more, odd.schema))
+    docs.write.parquet(f"{out_dir}/documents.parquet")
+    docs.selectExpr("doc_id", "1 quality", "0 toxic").where("doc_id is not null").distinct().write.parquet(f"{out_dir}/labels.parquet")
+    rows = run(spark, out_dir).collect()
+    assert rows and all(len(r.ids) == r.length for r in rows)
+    assert {r.doc_id for r in rows} <= {r.doc_id for r in docs.collect()}
+
+
+def test_filters_keep_columns_with_the_names_of_their_scores(spark, odd, out_dir):
+    clashing = odd.withColumns({"toxicity": F.lit("a"), "quality_score": F.lit("b")})
+    odd.selectExpr("doc_id", "1 quality", "0 toxic").write.parquet(f"{out_dir}/labels.parquet")
+    for stage in (drop_toxic, drop_poor):
+        kept = stage(spark, clashing, out_dir)
+        assert kept.columns == clashing.columns and {(r.toxicity, r.quality_score) for r in kept.collect()} <= {("a", "b")}
