@@ -13,15 +13,18 @@ takes; Spark numbers the pieces and looks their places up.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +35,14 @@ LAYOUT = PIECES + ", sequence_id long, offset long"
 
 
 class WordIds(dict):
-    """Token ids of a space-free word as little-endian bytes, computed on first use.
-
-    The tokenizer never joins text across white space, so the ids of a text are
-    those of its words in order.  The memo is emptied at ``limit`` words.
+    """Token ids of space-free words as little-endian bytes, each word learned once.
+
+    The tokenizer never joins text across white space, nor across the parts that its own
+    pattern finds in lower-case words, so the ids of a text are those of its parts in order.
+    ``Word,`` and ``word`` thus share a part, and new parts are tokenised many at a time: each
+    ends with a token that is marked as an end.  Words with letters outside the Latin scripts or
+    with control characters go to the tokenizer whole, as lower case may depend on their
+    neighbours.  Words and parts are forgotten at ``limit`` words.
     """
 
     def __init__(self, tokenizer_path: str, limit: int = 400_000) -> None:
@@ -44,14 +51,68 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = ids
-        return ids
+        self.parts: dict[str, bytes] = {}
+        steps = json.loads(self.tokenizer.to_str())
+        normal, split = steps["normalizer"], steps["pre_tokenizer"]
+        kinds = [x["type"] for s in (normal, split) for x in (s or {}).get("normalizers") or (s or {}).get("pretokenizers") or []]
+        suffix = steps["model"].get("end_of_word_suffix")
+        known = suffix and kinds == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] and split["pretokenizers"][0]["invert"]
+        self.find = regex.compile(split["pretokenizers"][0]["pattern"]["Regex"]).findall if known else None
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if known:
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn_parts(self, parts: list[str]) -> None:
+        for at in range(0, len(parts), 1_000):
+            some = parts[at:at + 1_000]
+            ids = self.encode(" ".join(some))
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            data = ids.tobytes()
+            if len(ends) == len(some):
+                self.parts.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
+            else:
+                self.parts.update((part, self.encode(part).tobytes()) for part in some)
+
+    def learn(self, words: list[str]) -> None:
+        parts = self.parts
+        one, several, new = [], [], {}
+        for word in words:
+            if self.find and word.isprintable() and (word.isascii() or max(word) < "\u0250"):
+                lower = word.lower()
+                if lower.isalpha():
+                    one.append((word, lower))
+                    if lower not in parts:
+                        new[lower] = None
+                else:
+                    found = self.find(lower)
+                    several.append((word, found))
+                    for part in found:
+                        if part not in parts:
+                            new[part] = None
+            else:
+                self[word] = self.encode(word).tobytes()
+        self.learn_parts(list(new))
+        for word, part in one:
+            self[word] = parts[part]
+        for word, found in several:
+            self[word] = b"".join([parts[part] for part in found])
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self) > self.limit:
+            self.clear()
+            self.parts.clear()
+        new = [word for word in dict.fromkeys(chain.from_iterable(words)) if word not in self]
+        self.learn(new)
+        out = [b"".join(map(self.__getitem__, own)) for own in words]
+        for word in new:
+            if len(word) > 64:
+                del self[word]
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -60,6 +121,13 @@ def word_ids(tokenizer_path: str) -> WordIds:
     return WordIds(tokenizer_path)
 
 
+def encoded(batch: pa.RecordBatch, memo: WordIds, size: int = 500) -> Iterator[tuple[int | None, bytes]]:
+    """Each row's id and the token ids of its text, ``size`` texts at a time; a null text counts as empty."""
+    for at in range(0, batch.num_rows, size):
+        ids, texts = (c.to_pylist() for c in batch.slice(at, size).columns)
+        yield from zip(ids, memo.texts([text or "" for text in texts]))
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
                      with_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens; each document ends with ``end_id``.
@@ -75,12 +143,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
         memo = word_ids(tokenizer_path)
         for batch in batches:
             rows, ids = [], []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                data = b"".join(map(memo.__getitem__, words)) + end
+            for doc_id, data in encoded(batch, memo):
+                data += end
                 for piece, at in enumerate(range(0, len(data), step)):
                     part = data[at:at + step]
-                    rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
                     if with_ids:
                         ids.append(part)
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
@@ -163,8 +230,18 @@ def configuration_program(need: np.ndarray, rounds: int = 8) -> list[tuple[float
     return [(times / scale, np.frombuffer(key, "i2").astype(int)) for key, times in use.items()]
 
 
-def plan_packing(histogram: dict[int, int], capacity: int = 4096, unit: int = 16, sand: int = 64) -> PackingPlan:
-    """Places for every piece of a length histogram.
+def plan_packing(histogram: dict[int, int], capacity: int = 4096) -> PackingPlan:
+    """Places for every piece of a length histogram, in as few sequences as found.
+
+    Rounding lengths up keeps the program small but parts pieces that fit exactly, so
+    plain best fit over the same histogram is tried as well.
+    """
+    plans = [fill_sequences(histogram, capacity, unit) for unit in (16, 0)]
+    return min(plans, key=lambda plan: plan.sequences)
+
+
+def fill_sequences(histogram: dict[int, int], capacity: int, unit: int, sand: int = 64) -> PackingPlan:
+    """Places by the configuration program, or by best fit alone if ``unit`` is 0.
 
     The program works on lengths rounded up to ``unit`` tokens.  The last piece of
     a filling is chosen to use up what rounding left, and pieces shorter than
@@ -190,13 +267,13 @@ def plan_packing(histogram: dict[int, int], capacity: int = 4096, unit: int = 16
         taken[length] += count
         left[length] -= count
 
-    rounded = -(-np.arange(capacity + 1) // unit)
+    rounded = -(-np.arange(capacity + 1) // max(unit, 1))
 
     def needed() -> np.ndarray:
-        return np.bincount(rounded[sand:], left[sand:], minlength=capacity // unit + 1).astype(np.int64)
+        return np.bincount(rounded[sand:], left[sand:], minlength=capacity // max(unit, 1) + 1).astype(np.int64)
 
     need = needed()
-    solution = configuration_program(need) if capacity % unit == 0 and need.any() else []
+    solution = configuration_program(need) if unit and capacity % unit == 0 and need.any() else []
     for times, filling in sorted(solution, key=lambda x: (-x[0], x[1].tobytes())):
         at = np.flatnonzero(filling)
         need = needed()
