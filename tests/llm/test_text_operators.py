@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from corpus_pipeline import drop_poor, drop_toxic, pack_sequences, run
 from valuepanel.llm import toxicity
 from valuepanel.llm.byte_pairs import decode, encode, read_ranks
 from valuepanel.llm.near_copies import near_copies, overlap, signatures, without_copies
-from valuepanel.llm.packing import pack_documents
+from valuepanel.llm.packing import WordIds, pack_documents, plan_packing
 from valuepanel.llm.quality import score_quality
 from valuepanel.llm.secrets import find_secrets, redact
 from valuepanel.llm.suffix_tree_lm import learn_spelling, score_texts
@@ -55,6 +57,33 @@ def test_packing_has_no_gaps_and_keeps_ids(odd, tokenizers):
         assert found == wanted * (len(found) // len(wanted))
 
 
+@pytest.mark.parametrize("lengths,most", [
+    ([2049, 2047] * 1_000, 1_000), ([1364, 1365, 1366] * 999, 999),
+    (np.random.default_rng(1).integers(1, 4097, 20_000).tolist(), None), (np.random.default_rng(2).integers(1300, 1431, 20_000).tolist(), None)])
+def test_packing_needs_no_more_sequences_than_best_fit(lengths, most):
+    rooms: list[int] = []  # of open sequences, ascending
+    sequences = 0
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(rooms, length)
+        if at == len(rooms):
+            sequences, room = sequences + 1, 4096
+        else:
+            room = rooms.pop(at)
+        bisect.insort(rooms, room - length)
+    plan = plan_packing(Counter(lengths))
+    assert plan.sequences <= (most or sequences) and plan.count.sum() == len(lengths)
+
+
+def test_words_have_the_ids_that_the_tokenizer_gives(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers}/word_bpe_49k.json"
+    memo, whole = WordIds(path), Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    for word in ["Word,", "word", "WORD'S", "don't''s", "İzmir", "ΌΣΟΣ,", "x²½3", "Straße.", "e\u0301a", "a\xa0b", "a\x1cb", "'ll'LL", "<|endoftext|>", "", "ﬁ-ŉ", "\xad"]:
+        assert np.frombuffer(memo.texts([word])[0], "<u4").tolist() == whole.encode(word, add_special_tokens=False).ids, word
+
+
 def test_last_stage_returns_token_ids(spark, odd, tokenizers):
     rows = pack_sequences(spark, odd, "").collect()
     assert len(rows) >= len(ODD) and all(len(r.ids) == r.length for r in rows)
@@ -76,6 +105,19 @@ def test_base_score_of_the_suffix_tree(odd):
     assert all(r.n_tokens == len((dict(ODD)[r.doc_id] or "").encode().split()) + 1 for r in rows)
 
 
+@pytest.mark.parametrize("texts", [["a few words that are here " * 40], ["one two three " * 60_000] * 3, [None], []])
+def test_few_or_very_long_training_texts(spark, texts):
+    docs = spark.createDataFrame([*enumerate(texts), (9, "two new words")], "doc_id long, text string")
+    rows = score_texts(docs, "doc_id = 9").collect()
+    assert len(rows) == len(texts) + 1
+    total = sum(len((t or "").split()) + 1 for t in texts)
+    for r in rows:
+        assert r.train_tokens == total and np.isfinite([r.score, r.base_score]).all() and r.score < 0
+    seen = Counter(w for t in texts for w in [*(t or "").split(), ""])
+    wanted = sum(np.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in ("two", "new", "words", ""))
+    assert next(r.base_score for r in rows if r.doc_id == 9) == pytest.approx(wanted)
+
+
 def test_unseen_words_score_by_their_spelling(spark):
     prose = ["the singer sang a long song", "a ringing bell rang and the king sang along", "the thing is singing"]
     new = ["ranging", "zqxjkvwq"]  # the second is junk made up for the test
