@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuepanel.config import BuildConfig
-from valuepanel.functions.columns import month_key, not_listed, present
+from valuepanel.functions.columns import month_key, present
 from valuepanel.operators.fx import attach_fx
+from valuepanel.operators.securities import mark_listed
 
 #: Fates in the order in which the build applies its rules.
 FATES = ("no master", "no rate", "excluded", "invalid", "outside years", "small company", "other quote kept", "no return", "used")
@@ -28,8 +29,8 @@ def quote_attrition(quotes: DataFrame, attributes: DataFrame, rates: DataFrame,
     above = [F.col(c) >= cfg.floor for c in ("prcc", "ajex", "trf")]
     valid = present("prcc") & present("ajex") & present("trf") & present("csho") & above[0] & above[1] & above[2]
     inside = F.col("datadate").between(F.lit(cfg.window_start), F.lit(cfg.window_end))
-    own_fate = (F.when(F.col("_rate").isNull(), "no rate").when(~not_listed("gvkey", cfg.exclude_companies), "excluded")
-                .when(~F.coalesce(valid, F.lit(False)), "invalid").when(~inside, "outside years"))
+    own_fate = (F.when(F.col("_rate").isNull(), "no rate").when(~F.coalesce(valid, F.lit(False)), "invalid")
+               .when(~inside, "outside years"))
     counts = (priced.select("feed", "gvkey", month_key("datadate").alias("month"), own_fate.alias("_own"))
               .groupBy("feed", "gvkey", "month", "_own").agg(F.count("*").alias("n")))
 
@@ -39,7 +40,9 @@ def quote_attrition(quotes: DataFrame, attributes: DataFrame, rates: DataFrame,
     large = monthly.select("gvkey", F.lit(True).alias("_large")).distinct()
     df = (counts.join(attributes, "gvkey", "left").withColumn("_master", master)
           .join(large, "gvkey", "left").join(chosen, ["gvkey", "month"], "left").join(returned, ["gvkey", "month"], "left"))
-    listed = ~not_listed("_master.loc", cfg.exclude_countries)
+    df = mark_listed(df, "gvkey", cfg.exclude_companies, "_company_listed")
+    df = mark_listed(df.withColumn("_loc", F.col("_master.loc")), "_loc", cfg.exclude_countries, "_country_listed")
+    listed = F.col("_company_listed") | F.col("_country_listed")
     lost = (F.when(F.col("_master").isNull(), "no master").when(F.col("_own") == "no rate", F.col("_own"))
             .when(listed, "excluded").when(F.col("_own").isNotNull(), F.col("_own")).when(F.col("_large").isNull(), "small company"))
     kept = F.when(lost.isNull() & (F.col("_chosen") == F.col("feed")), 1).otherwise(0)

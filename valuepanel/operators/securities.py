@@ -99,6 +99,14 @@ def exclude_entities(quotes: DataFrame, companies=(), countries=()) -> DataFrame
     return quotes.select(*columns)
 
 
+def mark_listed(rows: DataFrame, column: str, listed, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether ``column`` is in ``listed``, which is given as for :func:`exclude_entities`."""
+    if not isinstance(listed, DataFrame):
+        return rows.withColumn(flag, ~not_listed(column, listed))
+    keys = listed.select(F.col(listed.columns[0]).alias(column)).distinct().withColumn(flag, F.lit(True))
+    return rows.join(keys, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
 def valid_quotes(quotes: DataFrame, floor: float = 0.01) -> DataFrame:
     """Keep quotes with price, split and return factor, and shares all present (not NULL or
     NaN), and the first three at least ``floor`` in the quote currency."""
