@@ -118,6 +118,39 @@ def test_few_or_very_long_training_texts(spark, texts):
     assert next(r.base_score for r in rows if r.doc_id == 9) == pytest.approx(wanted)
 
 
+def test_scores_equal_a_plain_suffix_tree(spark):
+    """The same tree built with dictionaries, without filters, joins or packed numbers."""
+    draw, least = np.random.default_rng(5), 3
+    texts = [" ".join(draw.choice(["a b c d", "a b c e", "b a", "d", "c c"], size)) for size in draw.integers(0, 12, 60)]
+    docs = [["<", *t.split(), ""] for t in texts]
+    grams = [Counter(tuple(d[i:i + k]) for d in docs for i in range(len(d) - k + 1)) for k in range(5)]
+    tokens = sum(len(d) - 1 for d in docs)
+    kinds = len(grams[1]) - 1
+
+    def probability(context: tuple[str, ...], word: str) -> float:
+        if not context:
+            return grams[1][(word,)] / (tokens + kinds)
+        follow = {g[-1]: n for g, n in grams[len(context) + 1].items() if g[:-1] == context and n >= least}
+        total, mass = grams[len(context)][context], sum(follow.values())
+        below = probability(context[1:], word)
+        if not follow:
+            return below
+        others = {w: probability(context[1:], w) for w in follow}
+        surprise = sum(n * np.log(n / total / others[w]) for w, n in follow.items())
+        if total > mass:
+            surprise += (total - mass) * np.log((total - mass) / total / (1 - sum(others.values())))
+        if surprise <= len(follow) * np.log(total) / 2:
+            return below
+        left = total - mass + len(follow)
+        return (follow.get(word, 0) + left * below) / (mass + left)
+
+    wanted = {i: sum(np.log10(probability(tuple(d[max(0, at - 3):at]), d[at])) for at in range(1, len(d))) for i, d in enumerate(docs)}
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    for share in (0.0, 0.02, 1.0):  # all entries travel, some do, none does
+        found = {r.doc_id: r.score for r in score_texts(frame, least=least, travel_share=share).collect()}
+        assert found == pytest.approx(wanted, abs=1e-4)
+
+
 def test_unseen_words_score_by_their_spelling(spark):
     prose = ["the singer sang a long song", "a ringing bell rang and the king sang along", "the thing is singing"]
     new = ["ranging", "zqxjkvwq"]  # the second is junk made up for the test
