@@ -146,8 +146,8 @@ def test_scores_equal_a_plain_suffix_tree(spark):
 
     wanted = {i: sum(np.log10(probability(tuple(d[max(0, at - 3):at]), d[at])) for at in range(1, len(d))) for i, d in enumerate(docs)}
     frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
-    for share in (0.0, 0.02, 1.0):  # all entries travel, some do, none does
-        found = {r.doc_id: r.score for r in score_texts(frame, least=least, travel_share=share).collect()}
+    for travelling in (1000, 10, 0):  # all entries travel, some do, none does
+        found = {r.doc_id: r.score for r in score_texts(frame, least=least, travelling=travelling).collect()}
         assert found == pytest.approx(wanted, abs=1e-4)
 
 
