@@ -89,14 +89,20 @@ def test_last_stage_returns_token_ids(spark, odd, tokenizers):
     assert len(rows) >= len(ODD) and all(len(r.ids) == r.length for r in rows)
 
 
-def test_byte_pairs_match_the_library_and_decode(odd, tokenizers):
+@pytest.mark.parametrize("travelling", [0, 3, 1_000])
+def test_byte_pairs_match_the_library_and_decode(spark, tokenizers, travelling):
     import tiktoken
 
+    blanks = ["a  b", "a   b \n  c\n d\t e", " x\x1c y \x85z\u2003 w", "  ", "it's 's aaa ababab banana banana", "x" * 199 + " " + "é" * 101]
+    texts = [*(t for _, t in ODD), *blanks]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+
     ranks = read_ranks(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    found = sorted((np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in decode(encode(odd, ranks), ranks).collect())
-    assert found == sorted((library.encode_ordinary(t or ""), (t or "").encode()) for _, t in ODD)
+    found = sorted((np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in decode(encode(docs, ranks, travelling), ranks).collect())
+    assert found == sorted((library.encode_ordinary(t or ""), (t or "").encode()) for t in texts)
+    assert encode(docs.limit(0), ranks).count() == 0
 
 
 def test_base_score_of_the_suffix_tree(odd):

@@ -1,10 +1,10 @@
-"""Byte-level BPE: merge each distinct word once, with Spark's higher-order functions.
+"""Byte-level BPE: merge distinct words with Spark's higher-order functions.
 
 Words are the matches of the vocabulary's split pattern.  A fold over a word's
 bytes joins, step by step, the neighbouring pieces of lowest rank, looked up in
-a literal map.  Texts are then spelled with the merged words: those above a
-fixed share of all words travel to the tasks, whose number that share bounds;
-all others are joined to the texts that hold them.
+a literal map of pairs.  The most frequent words of the corpus, up to a fixed
+number, are merged once and travel to the tasks.  All others are merged beside
+the text that holds them, once for each text, so that no text is shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
-import zlib
+import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -26,8 +27,13 @@ from valuepanel.llm.storage import stored
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-SLOTS = 1 << 15  # of the literal map, so that a lookup passes few entries
-LONG = 200  # bytes from which a word is merged with a priority queue instead of the fold
+BEFORE_WORD = re.compile(r" (?=\S)")  # a space where a match of the pattern always begins
+TRAVELLING = 600_000  # most words that travel to the tasks with their ids
+LONG = 200  # bytes above which a word is merged with a priority queue, as the fold's time grows with the square of the length
+SLOTS = 131_071  # a prime; of the literal map, so that a lookup passes few entries
+PIECE = 1 << 20  # added to the ids of pieces, to tell them from the ranks of pairs
+EDGE = 2 * PIECE - 1  # stands before and after a word and pairs with nothing
+RARE = 1 << 31  # added to a word's place among the rare words of its text, in place of ids
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,116 +42,181 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` over all texts, words as bytes."""
-    split = regex.compile(PATTERN)
+def word_counts(docs: DataFrame, at_once: int = 300_000) -> DataFrame:
+    """``word, n`` over all texts."""
+    split = regex.compile(PATTERN).findall
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        first: Counter[str] = Counter()
+        parts: Counter[str] = Counter()  # behind a space
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([w.encode() for w in counts], pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+            for part, n in parts.items():
+                for word in split(" " + part):
+                    first[word] += n
+            return pa.RecordBatch.from_arrays([pa.array(list(first), pa.string()), pa.array(list(first.values()), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(split.findall(text.as_py() or ""))
-                if len(counts) > 300_000:
+                start, *others = BEFORE_WORD.split(text.as_py() or "")
+                first.update(split(start))
+                parts.update(others)
+                if len(first) + len(parts) > at_once:
                     yield out()
-                    counts.clear()
-        if counts:
+                    first.clear()
+                    parts.clear()
+        if first or parts:
             yield out()
 
-    return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def merged(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Ids of a binary word: a fold that joins the pair of lowest rank, the leftmost first, until none is left.
-
-    Pieces are kept as hexadecimal digits, the keys of the literal map.
-    """
-    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
+def pair_table(ranks: dict[bytes, int]) -> list[list[int | None]]:
+    """For each slot: null, then each pair of pieces whose bytes together are a piece, followed by that piece's rank."""
+    slots: list[list[int | None]] = [[None] for _ in range(SLOTS)]
     for piece, rank in ranks.items():
-        key = piece.hex().upper()
-        slots[zlib.crc32(key.encode()) % SLOTS][key] = rank
-    table = F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<map<string,int>>")
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                pair = (left + PIECE << 21) + right + PIECE
+                slots[pair % SLOTS] += [pair, rank]
+    return slots
 
-    def rank(piece: Column) -> Column:
-        return F.try_element_at(F.get(table, (F.crc32(piece.cast("binary")) % SLOTS).cast("int")), piece)
 
-    def joined(parts: Column, ranked: Column, at: Column, pair: Column) -> Column:
-        """Pieces and ranks with ``pair`` at place ``at``; only the ranks beside it are looked up."""
-        before = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), pair)))).otherwise(F.array().cast("array<int>"))
-        after = F.array(rank(F.concat(pair, F.get(parts, at + 1))))
-        return F.struct(F.concat(F.slice(parts, F.lit(1), at - 1), F.array(pair), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                        F.concat(F.slice(ranked, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(ranked, at + 2, F.size(ranked))).alias("ranked"))
+def merged(words: Column, ranks: dict[bytes, int]) -> Column:
+    """Each of an array of words, given as ``in_bytes``, after all merges.
+
+    The fold's state holds pieces and, behind each, the rank of its pair with the next one.
+    Each step joins the pair of lowest rank, the leftmost first, until no pair has a rank.
+    """
+    table = F.from_json(F.lit(json.dumps(pair_table(ranks), separators=(",", ":"))), "array<array<bigint>>")
 
     def let(value: Column, use: Callable[[Column], Column]) -> Column:
         return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def step(state: Column, _: Column) -> Column:
-        parts, ranked = state["parts"], state["ranked"]
-        place = F.array_position(ranked, F.array_min(ranked)).cast("int")
-        return let(place, lambda at: F.when(at.isNull(), state).otherwise(
-            let(F.concat(F.get(parts, at - 1), F.get(parts, at)), lambda pair: joined(parts, ranked, at, pair))))
+    def merge(table: Column, word: Column) -> Column:
+        def rank(left: Column, right: Column) -> Column:
+            return let(F.shiftleft(left, 21) + right, lambda pair: let(
+                F.get(table, (pair % SLOTS).cast("int")), lambda slot: F.get(slot, F.array_position(slot, pair).cast("int"))))
 
-    digits = F.hex(word)
-    pieces = F.transform(F.sequence(F.lit(0), F.octet_length(word) - 1), lambda i: F.substring(digits, i * 2 + 1, F.lit(2)))
-    # each piece's rank together with the next one; the last has none
-    start = let(pieces, lambda p: F.struct(p.alias("parts"), F.transform(p, lambda x, i: rank(F.concat(x, F.get(p, i + 1)))).alias("ranked")))
-    return F.aggregate(pieces, start, step, lambda s: F.transform(s["parts"], rank))
+        def joined(state: Column, piece: Column, at: Column) -> Column:
+            return F.concat(F.slice(state, F.lit(1), at - 3),
+                            F.array(rank(F.get(state, at - 4), piece), piece, rank(piece, F.get(state, at + 2))),
+                            F.slice(state, at + 3, F.size(state)))
 
+        def step(state: Column, _: Column) -> Column:
+            return let(F.array_min(state), lambda least: F.when(least >= PIECE, state).otherwise(
+                let(F.array_position(state, least).cast("int"), lambda at: joined(state, least + PIECE, at))))
 
-def word_ids(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``word, n, ids`` for distinct words; very long ones take a priority queue, as the fold's time grows with the square of their length."""
-    shared = words.sparkSession.sparkContext.broadcast(ranks)
+        start = F.flatten(F.transform(word, lambda piece, i: F.array(piece, rank(piece, F.get(word, i + 1)))))
+        return F.aggregate(word, start, step)
+
+    return let(table, lambda t: F.transform(words, lambda word: merge(t, word)))
+
+
+def in_bytes(word: str, ranks: dict[bytes, int]) -> list[int]:
+    """A word's bytes as pieces, between two edges."""
+    return [EDGE, *(ranks[bytes((b,))] + PIECE for b in word.encode()), EDGE]
+
+
+def ids_of(state: list[int | None]) -> bytes:
+    """The ids in a merged word."""
+    return (np.array(state[2:-2:2], np.int64) - PIECE).astype("<u4").tobytes()
 
-    @F.pandas_udf("array<int>")
-    def queued(long_words):
-        from tiktoken import Encoding
 
-        encoding = Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=shared.value, special_tokens={})
-        return long_words.map(lambda w: encoding._encode_single_piece(bytes(w)))
+def frequent_words(docs: DataFrame, ranks: dict[bytes, int], travelling: int) -> dict[str, bytes]:
+    """Ids of the words that occur most often, at most ``travelling`` of them."""
+    grade = F.floor(F.log2("n") * 4)  # exact for small counts; a few hundred at most
+    counts = stored(word_counts(docs).where((F.col("n") > 1) & (F.octet_length("word") <= LONG)), "words")
+    least = math.inf
+    for value, words in sorted(counts.groupBy(grade).count().collect(), reverse=True):
+        travelling -= words
+        if travelling < 0:
+            break
+        least = value
+    if least == math.inf:
+        return {}
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [[in_bytes(w, ranks)] for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.list_(pa.int64())))], ["word", "parts"])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([ids_of(w) for w, in batch.column(1).to_pylist()], pa.binary())], ["word", "ids"])
+
+    found = (counts.where(grade >= least).select("word").repartition(12).mapInArrow(spread, "word string, parts array<array<bigint>>")
+             .select("word", merged(F.col("parts"), ranks)).mapInArrow(packed, "word string, ids binary").toArrow())
+    return dict(zip(found.column(0).to_pylist(), found.column(1).to_pylist()))
 
-    short = words.where(F.octet_length("word") <= LONG)
-    long = words.where(F.octet_length("word") > LONG)
-    return short.withColumn("ids", merged(F.col("word"), ranks)).unionByName(long.withColumn("ids", queued("word")))
 
+class Speller:
+    """Ids of the parts of a text, each behind a space; a part with a rare word gives its words instead."""
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], common_share: float = 1e-5) -> DataFrame:
+    def __init__(self, known: dict[str, bytes], ranks: dict[bytes, int], at_once: int = 300_000) -> None:
+        self.split, self.known, self.ranks, self.at_once = regex.compile(PATTERN).findall, known, ranks, at_once
+        self.memo: dict[str, bytes] = {}
+        self.queue = None
+
+    def long_word(self, word: str) -> bytes:
+        from tiktoken import Encoding
+
+        self.queue = self.queue or Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+        return np.array(self.queue._encode_single_piece(word.encode()), "<u4").tobytes()
+
+    def text(self, text: str) -> tuple[bytes, list[list[int]]]:
+        """Ids of a text, with ``RARE`` and a place for each of the rare words, which follow in bytes."""
+        first, *parts = BEFORE_WORD.split(text)
+        rare: dict[str, int] = {}
+        out = [self.words(self.split(first), rare)]
+        for part in parts:
+            ids = self.memo.get(part)
+            if ids is None:
+                words = self.split(" " + part)
+                ids = self.words(words, rare)
+                if all(map(self.known.__contains__, words)):
+                    if len(self.memo) >= self.at_once:
+                        self.memo.clear()
+                    self.memo[part] = ids
+            out.append(ids)
+        return b"".join(out), [in_bytes(w, self.ranks) for w in rare]
+
+    def words(self, words: list[str], rare: dict[str, int]) -> bytes:
+        return b"".join([self.known[w] if w in self.known else self.long_word(w) if len(w.encode()) > LONG
+                         else (RARE + rare.setdefault(w, len(rare))).to_bytes(4, "little") for w in words])
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], travelling: int = TRAVELLING) -> DataFrame:
     """``doc_id, ids`` as little-endian unsigned 32-bit numbers in one binary, for every row.
 
-    Null and empty texts have no ids; repeated rows are each encoded; other
-    columns are ignored.
+    Null and empty texts have no ids; repeated rows are each encoded; an empty
+    table gives an empty result; other columns are ignored.  Words over
+    ``LONG`` bytes are merged with a priority queue, to the same ids.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    counts = stored(word_counts(docs), "words")
-    words = stored(word_ids(counts.repartition("word"), ranks), "word-ids")
-    least = max(2.0, (words.agg(F.sum("n")).first()[0] or 0) * common_share)
-    common = spark.sparkContext.broadcast({bytes(w).decode(): np.array(ids, "<u4").tobytes()
-                                           for w, ids in words.where(F.col("n") >= least).select("word", "ids").toLocalIterator()})
-    split = regex.compile(PATTERN)
-
-    def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value
-        for batch in batches:
-            found = [(k, w.encode()) for k, t in zip(batch.column(0).to_pylist(), batch.column(1)) for w in set(split.findall(t.as_py() or "")) if w not in known]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary()))], ["key", "word"])
+    model = docs.sparkSession.sparkContext.broadcast((frequent_words(docs, ranks, travelling), ranks))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value
-        for batch in batches:
+        speller = Speller(*model.value)
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+            if batch.num_rows:
+                ids, rare = zip(*(speller.text(t.as_py() or "") for t in batch.column(1)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(rare, pa.list_(pa.list_(pa.int64())))],
+                                                 ["doc_id", "ids", "rare"])
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             out = []
-            for text, rare in zip(batch.column(1), batch.column(2)):
-                own = {x["word"].decode(): np.array(x["ids"], "<u4").tobytes() for x in rare.as_py() or ()}
-                out.append(b"".join([known[w] if w in known else own[w] for w in split.findall(text.as_py() or "")]))
+            for ids, rare in zip(batch.column(1).to_pylist(), batch.column(2)):
+                words, numbers, done, parts = [ids_of(w) for w in rare.as_py()], np.frombuffer(ids, "<u4"), 0, []
+                for at in np.flatnonzero(numbers >= RARE).tolist():
+                    parts += ids[done:4 * at], words[int(numbers[at]) - RARE]
+                    done = 4 * at + 4
+                out.append(b"".join([*parts, ids[done:]]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["doc_id", "ids"])
 
-    rare = (rows.select("key", "text").mapInArrow(uncommon, "key long, word binary")
-            .join(words.where(F.col("n") < least).select("word", "ids"), "word")
-            .groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare")))
-    return rows.join(rare, "key", "left").select("doc_id", "text", "rare").mapInArrow(spelled, "doc_id long, ids binary")
+    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(spelled, "doc_id long, ids binary, rare array<array<bigint>>")
+            .select("doc_id", "ids", merged(F.col("rare"), ranks)).mapInArrow(filled, "doc_id long, ids binary"))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
