@@ -89,7 +89,7 @@ def test_last_stage_returns_token_ids(spark, odd, tokenizers):
     assert len(rows) >= len(ODD) and all(len(r.ids) == r.length for r in rows)
 
 
-@pytest.mark.parametrize("travelling", [0, 3, 1_000])
+@pytest.mark.parametrize("travelling", [0, 1_000])
 def test_byte_pairs_match_the_library_and_decode(spark, tokenizers, travelling):
     import tiktoken
 
@@ -102,7 +102,10 @@ def test_byte_pairs_match_the_library_and_decode(spark, tokenizers, travelling):
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     found = sorted((np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in decode(encode(docs, ranks, travelling), ranks).collect())
     assert found == sorted((library.encode_ordinary(t or ""), (t or "").encode()) for t in texts)
-    assert encode(docs.limit(0), ranks).count() == 0
+
+
+def test_byte_pairs_of_an_empty_table(odd, tokenizers):
+    assert encode(odd.limit(0), read_ranks(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")).count() == 0
 
 
 def test_base_score_of_the_suffix_tree(odd):

@@ -114,17 +114,66 @@ def merged(words: Column, ranks: dict[bytes, int]) -> Column:
     return let(table, lambda t: F.transform(words, lambda word: merge(t, word)))
 
 
-def in_bytes(word: str, ranks: dict[bytes, int]) -> list[int]:
-    """A word's bytes as pieces, between two edges."""
-    return [EDGE, *(ranks[bytes((b,))] + PIECE for b in word.encode()), EDGE]
-
-
-def ids_of(state: list[int | None]) -> bytes:
-    """The ids in a merged word."""
-    return (np.array(state[2:-2:2], np.int64) - PIECE).astype("<u4").tobytes()
-
-
-def frequent_words(docs: DataFrame, ranks: dict[bytes, int], travelling: int) -> dict[str, bytes]:
+def running(sizes: np.ndarray) -> np.ndarray:
+    """Where each of some parts laid out one after another starts, and the end of the last."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def in_bytes(rows: list[list[str]], ranks: dict[bytes, int]) -> pa.ListArray:
+    """Each row's words, a word as its bytes' pieces between two edges."""
+    words = [w.encode() for row in rows for w in row]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    bounds = running(sizes + 2)
+    flat, inside = np.full(bounds[-1], EDGE), np.ones(bounds[-1], bool)
+    inside[bounds[:-1]] = inside[bounds[1:] - 1] = False
+    flat[inside] = np.array([ranks[bytes((b,))] + PIECE for b in range(256)])[np.frombuffer(b"".join(words), np.uint8)]
+    listed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
+    return pa.ListArray.from_arrays(pa.array(running(np.array([len(row) for row in rows])), pa.int32()), listed)
+
+
+def ids_of(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all merged words, one word after another, and where each word's start."""
+    words = rows.flatten()
+    state = words.flatten().fill_null(0).to_numpy()
+    pieces = (state >= PIECE) & (state < EDGE)
+    return (state[pieces] - PIECE).astype("<u4"), running(pieces)[running(words.value_lengths().to_numpy())]
+
+
+def binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids between every two bounds as one binary."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids)])
+
+
+def fill(texts: pa.Array, rows: pa.ListArray) -> pa.Array:
+    """Texts of ids with the merged rare words of each row in their places."""
+    numbers = np.frombuffer(b"".join(texts.to_pylist()), "<u4")
+    tokens = np.fromiter((len(x) // 4 for x in texts.to_pylist()), np.int64, len(texts))
+    ids, bounds = ids_of(rows)
+    at = np.flatnonzero(numbers >= RARE)
+    word = numbers[at].astype(np.int64) - RARE + running(rows.value_lengths().to_numpy())[np.repeat(np.arange(len(texts)), tokens)[at]]
+    sizes = np.ones(len(numbers), np.int64)
+    sizes[at] = bounds[word + 1] - bounds[word]
+    places, out = running(sizes), np.repeat(numbers, sizes)
+    done = running(sizes[at])
+    each = np.arange(done[-1])
+    out[np.repeat(places[at] - done[:-1], sizes[at]) + each] = ids[np.repeat(bounds[word] - done[:-1], sizes[at]) + each]
+    return binaries(out, places[running(tokens)])
+
+
+class Words:
+    """Frequent words with their ids, packed on the way to the tasks; each worker unpacks them once."""
+
+    def __init__(self, words: pa.Table | None) -> None:
+        self.packed = words
+        self.ids: dict[str, bytes] | None = None
+
+    def unpacked(self) -> dict[str, bytes]:
+        if self.ids is None:
+            self.ids = dict(zip(*(c.to_pylist() for c in self.packed.columns))) if self.packed is not None else {}
+        return self.ids
+
+
+def frequent_words(docs: DataFrame, ranks: dict[bytes, int], travelling: int) -> Words:
     """Ids of the words that occur most often, at most ``travelling`` of them."""
     grade = F.floor(F.log2("n") * 4)  # exact for small counts; a few hundred at most
     counts = stored(word_counts(docs).where((F.col("n") > 1) & (F.octet_length("word") <= LONG)), "words")
@@ -135,20 +184,18 @@ def frequent_words(docs: DataFrame, ranks: dict[bytes, int], travelling: int) ->
             break
         least = value
     if least == math.inf:
-        return {}
+        return Words(None)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [[in_bytes(w, ranks)] for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.list_(pa.int64())))], ["word", "parts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), in_bytes([[w] for w in batch.column(0).to_pylist()], ranks)], ["word", "parts"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([ids_of(w) for w, in batch.column(1).to_pylist()], pa.binary())], ["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), binaries(*ids_of(batch.column(1)))], ["word", "ids"])
 
-    found = (counts.where(grade >= least).select("word").repartition(12).mapInArrow(spread, "word string, parts array<array<bigint>>")
-             .select("word", merged(F.col("parts"), ranks)).mapInArrow(packed, "word string, ids binary").toArrow())
-    return dict(zip(found.column(0).to_pylist(), found.column(1).to_pylist()))
+    return Words(counts.where(grade >= least).select("word").repartition(12).mapInArrow(spread, "word string, parts array<array<bigint>>")
+                 .select("word", merged(F.col("parts"), ranks)).mapInArrow(packed, "word string, ids binary").toArrow())
 
 
 class Speller:
@@ -165,8 +212,8 @@ class Speller:
         self.queue = self.queue or Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
         return np.array(self.queue._encode_single_piece(word.encode()), "<u4").tobytes()
 
-    def text(self, text: str) -> tuple[bytes, list[list[int]]]:
-        """Ids of a text, with ``RARE`` and a place for each of the rare words, which follow in bytes."""
+    def text(self, text: str) -> tuple[bytes, list[str]]:
+        """Ids of a text, with ``RARE`` and a place for each of the rare words, which follow."""
         first, *parts = BEFORE_WORD.split(text)
         rare: dict[str, int] = {}
         out = [self.words(self.split(first), rare)]
@@ -180,7 +227,7 @@ class Speller:
                         self.memo.clear()
                     self.memo[part] = ids
             out.append(ids)
-        return b"".join(out), [in_bytes(w, self.ranks) for w in rare]
+        return b"".join(out), list(rare)
 
     def words(self, words: list[str], rare: dict[str, int]) -> bytes:
         return b"".join([self.known[w] if w in self.known else self.long_word(w) if len(w.encode()) > LONG
@@ -197,23 +244,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], travelling: int = TRAVELLIN
     model = docs.sparkSession.sparkContext.broadcast((frequent_words(docs, ranks, travelling), ranks))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(*model.value)
+        words, ranks = model.value
+        speller = Speller(words.unpacked(), ranks)
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             if batch.num_rows:
                 ids, rare = zip(*(speller.text(t.as_py() or "") for t in batch.column(1)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(rare, pa.list_(pa.list_(pa.int64())))],
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), in_bytes(rare, ranks)],
                                                  ["doc_id", "ids", "rare"])
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
-            out = []
-            for ids, rare in zip(batch.column(1).to_pylist(), batch.column(2)):
-                words, numbers, done, parts = [ids_of(w) for w in rare.as_py()], np.frombuffer(ids, "<u4"), 0, []
-                for at in np.flatnonzero(numbers >= RARE).tolist():
-                    parts += ids[done:4 * at], words[int(numbers[at]) - RARE]
-                    done = 4 * at + 4
-                out.append(b"".join([*parts, ids[done:]]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), fill(batch.column(1), batch.column(2))], ["doc_id", "ids"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(spelled, "doc_id long, ids binary, rare array<array<bigint>>")
             .select("doc_id", "ids", merged(F.col("rare"), ranks)).mapInArrow(filled, "doc_id long, ids binary"))
@@ -233,10 +274,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode and decode every text; returns the number of ids and digests of the ids and of the decoded bytes."""
     ranks = read_ranks(ranks_path)
+    decimal = [str(i) for i in range(max(ranks.values()) + 1)]
 
     @F.pandas_udf("string")
     def digest(ids):
-        return ids.map(lambda x: hashlib.sha256(",".join(map(str, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest())
+        return ids.map(lambda x: hashlib.sha256(",".join(map(decimal.__getitem__, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest())
 
     return decode(encode(docs, ranks), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
