@@ -104,6 +104,15 @@ def test_byte_pairs_match_the_library_and_decode(spark, tokenizers, travelling):
     assert found == sorted((library.encode_ordinary(t or ""), (t or "").encode()) for t in texts)
 
 
+@pytest.mark.parametrize("travelling", [0, 1_000])
+def test_byte_pairs_of_a_small_vocabulary(spark, travelling):
+    """Every byte and a few pieces; ``aba`` is ``ab`` and ``a`` as well as ``a`` and ``ba``."""
+    ranks = {piece: rank for rank, piece in enumerate([*(bytes((b,)) for b in range(256)), b"ab", b"ba", b"aba", b" c"])}
+    docs = spark.createDataFrame([(1, "ababa c"), (2, "baab c"), (3, None), (4, "ababa c")], "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in encode(docs, ranks, travelling).collect()}
+    assert found == {1: [256, 258, 259], 2: [257, 256, 259], 3: [], 4: [256, 258, 259]}
+
+
 def test_byte_pairs_of_an_empty_table(odd, tokenizers):
     assert encode(odd.limit(0), read_ranks(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")).count() == 0
 
