@@ -84,6 +84,16 @@ def test_words_have_the_ids_that_the_tokenizer_gives(tokenizers):
         assert np.frombuffer(memo.texts([word])[0], "<u4").tolist() == whole.encode(word, add_special_tokens=False).ids, word
 
 
+def test_frequent_words_are_learned_once(tokenizers, monkeypatch):
+    memo, learned = WordIds(f"{tokenizers}/word_bpe_49k.json", limit=20), Counter()
+    learn = memo.learn
+    monkeypatch.setattr(memo, "learn", lambda words: (learned.update(words), learn(words)))
+    for i in range(5):
+        texts = ["the old house\nthe " + " ".join(f"w{i}x{j}" for j in range(30)), "", "house"]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in memo.texts(texts)] == [memo.encode(text).tolist() for text in texts]
+    assert learned["the"] == learned["old"] == learned["house"] == 1 and len(memo) < 100
+
+
 def test_last_stage_returns_token_ids(spark, odd, tokenizers):
     rows = pack_sequences(spark, odd, "").collect()
     assert len(rows) >= len(ODD) and all(len(r.ids) == r.length for r in rows)
