@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from valuepanel.llm.packing import tokenized_pieces, word_ids
 from valuepanel.llm.workers import returning_memory
 
 
@@ -36,3 +37,21 @@ def test_a_worker_returns_memory_after_a_task():
     with multiprocessing.get_context("spawn").Pool(2, maxtasksperchild=1) as pool:
         plain, returned = pool.map(kept_after_a_task, [False, True], chunksize=1)
     assert returned < plain / 2
+
+
+def test_workers_keep_no_words_after_packing(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    path = str(tmp_path / "letters.json")
+    letters = Tokenizer(models.BPE({letter: i for i, letter in enumerate("abcdefgh")}, []))
+    letters.pre_tokenizer = pre_tokenizers.Whitespace()
+    letters.save(path)
+
+    def words_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            memo = word_ids(path)
+            yield pa.RecordBatch.from_arrays([pa.array([len(memo) + len(memo.parts)])], ["n"])
+
+    docs = spark.createDataFrame([(i, "abc de fgh") for i in range(40)], "doc_id long, text string").repartition(8)
+    assert tokenized_pieces(docs, path).agg({"length": "sum"}).first()[0] == 40 * 9
+    assert {r.n for r in spark.range(0, 8, 1, 8).mapInArrow(words_held, "n long").collect()} == {0}
