@@ -9,12 +9,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_poor, drop_toxic, pack_sequences, run
 from valuepanel.llm import toxicity
-from valuepanel.llm.byte_pairs import decode, encode, read_ranks
+from valuepanel.llm.byte_pairs import decode, encode, parts_of, read_ranks
 from valuepanel.llm.near_copies import near_copies, overlap, signatures, without_copies
 from valuepanel.llm.packing import WordIds, pack_documents, plan_packing
 from valuepanel.llm.quality import score_quality
@@ -123,6 +124,20 @@ def test_byte_pairs_of_a_small_vocabulary(spark, travelling):
     assert found == {1: [256, 258, 259], 2: [257, 256, 259], 3: [], 4: [256, 258, 259]}
 
 
+def test_plans_of_byte_pairs_are_short(spark):
+    """Spark's driver keeps the text of each plan that has run."""
+    ranks = {bytes((b,)): b for b in range(256)} | {bytes((a, b)): 256 * (a + 1) + b for a in range(97, 123) for b in range(97, 123)}
+    docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
+    assert len(encode(docs, ranks)._jdf.queryExecution().toString()) < 100_000
+
+
+def test_parts_of_texts_begin_at_spaces_before_words():
+    texts = ["", " ", "  a b", "a \n b  c ", "a\u2003b \x1c d", "a b a", " a"]
+    parts, at, places = parts_of(pa.array(texts))
+    found = [[parts[i] for i in own] for own in np.split(at, np.cumsum(places)[:-1])]
+    assert found == [re.split(r"(?= \S)", text) for text in texts]
+
+
 def test_byte_pairs_of_an_empty_table(odd, tokenizers):
     assert encode(odd.limit(0), read_ranks(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")).count() == 0
 
